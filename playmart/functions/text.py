@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from playmart.functions.columns import as_column
 
 
-def fold_text(c) -> Column:
-    """Unicode NFC, lower case, trimmed at both ends, inner white space collapsed."""
-    col = F.lower(F.unicode_normalize(as_column(c), "NFC")) if hasattr(F, "unicode_normalize") else None
-    if col is None:
-        col = F.lower(F.expr(f"normalize({as_column(c)._jc.toString()}, 'NFC')"))
-    return F.regexp_replace(F.regexp_replace(col, r"^\s+|\s+$", ""), r"\s+", " ")
-
-
 def trim_lower(c) -> Column:
     """Lower case with blanks trimmed at both ends."""
     return F.lower(F.trim(as_column(c)))
+
+
+def fold_text(c) -> Column:
+    """Unicode NFC, lower case, trimmed, inner white space collapsed (an Arrow-batched pandas UDF)."""
+    from playmart.functions.text_udf import fold_text as _fold
+
+    return _fold(as_column(c))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.jobs import inputs
-from playmart.plans import activity, audits, listening, sequences, star
+from playmart.plans import activity, audits, estimates, graphs, listening, matching, models, sequences, star
 
 
 def _ev(spark, d):
@@ -188,3 +188,54 @@ def unmatched_plays(spark: SparkSession, source_dir: str) -> DataFrame:
 def unplayed_catalog_songs(spark: SparkSession, source_dir: str) -> DataFrame:
     ev, cat = _ev(spark, source_dir), _cat(spark, source_dir)
     return audits.unplayed_catalog_songs(ev, star.songs_rows(cat), star.artists_rows(cat), star.fact_rows(ev, cat))
+
+
+# Estimates, matching, graphs and models.
+
+def approx_distinct_listeners_per_song(spark: SparkSession, source_dir: str) -> DataFrame:
+    return estimates.approx_distinct_listeners_per_song(inputs.fact(spark, source_dir))
+
+
+def approx_daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    return estimates.approx_daily_active_users(_ev(spark, source_dir))
+
+
+def approx_play_length_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return estimates.approx_play_length_quantiles(_ev(spark, source_dir))
+
+
+def approx_heavy_hitter_songs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return estimates.approx_heavy_hitter_songs(_ev(spark, source_dir))
+
+
+def fuzzy_catalog_match(spark: SparkSession, source_dir: str) -> DataFrame:
+    ev, cat = _ev(spark, source_dir), _cat(spark, source_dir)
+    return matching.fuzzy_catalog_match(ev, cat, star.fact_rows(ev, cat))
+
+
+def artist_co_listening(spark: SparkSession, source_dir: str) -> DataFrame:
+    return graphs.artist_co_listening(inputs.fact(spark, source_dir))
+
+
+def artist_co_listen_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    return graphs.artist_co_listen_components(inputs.fact(spark, source_dir))
+
+
+def song_transition_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
+    return graphs.song_transition_pagerank(inputs.fact(spark, source_dir))
+
+
+def churn_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.churn_prediction(_ev(spark, source_dir))
+
+
+def upgrade_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.upgrade_propensity(_ev(spark, source_dir))
+
+
+def song_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.song_recommendations(inputs.fact(spark, source_dir))
+
+
+def user_taste_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.user_taste_segments(inputs.fact(spark, source_dir))

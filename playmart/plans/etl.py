@@ -121,6 +121,8 @@ def _summary(store: TableStore, tables: list[str]) -> DataFrame:
     latest = store.latest()
     rows = []
     for t in tables:
+        if t not in latest:
+            continue
         count = latest[t]["row_count"]
         for extra in store.appends_since(t, latest[t]["committed_at"]):
             count += extra["row_count"]

@@ -14,7 +14,6 @@ from playmart.functions.columns import ascending_key, order_key
 from playmart.functions.time import iso_week_start, utc_date, utc_hour_start
 from playmart.plans.star import PLAY_PAGE, plays
 
-COUNT = F.count(F.lit(1))
 
 
 def _timed(events: DataFrame) -> DataFrame:
@@ -25,13 +24,13 @@ def page_views_daily(events: DataFrame) -> DataFrame:
     return (
         _timed(events)
         .groupBy(utc_date("ts").alias("day"), "page")
-        .agg(COUNT.alias("events"), F.countDistinct("user_id").alias("users"))
+        .agg(F.count(F.lit(1)).alias("events"), F.countDistinct("user_id").alias("users"))
     )
 
 
 def error_rate_daily(events: DataFrame) -> DataFrame:
     agg = _timed(events).groupBy(utc_date("ts").alias("day")).agg(
-        COUNT.alias("requests"), F.count_if(F.col("status") == 404).alias("errors")
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status") == 404).alias("errors")
     )
     return agg.withColumn("error_rate", F.col("errors") / F.col("requests"))
 
@@ -39,7 +38,7 @@ def error_rate_daily(events: DataFrame) -> DataFrame:
 def ad_impressions_daily(events: DataFrame) -> DataFrame:
     ads = _timed(events).where(F.col("page") == "Roll Advert")
     agg = ads.groupBy(utc_date("ts").alias("day")).agg(
-        COUNT.alias("adverts"),
+        F.count(F.lit(1)).alias("adverts"),
         F.count_if(F.col("level") == "free").alias("free_adverts"),
         F.countDistinct("user_id").alias("users_reached"),
     )
@@ -52,7 +51,7 @@ def daily_active_users(events: DataFrame) -> DataFrame:
     return rows.groupBy(utc_date("ts").alias("day")).agg(
         F.countDistinct("user_id").alias("active_users"),
         F.countDistinct(F.when(F.col("level") == "paid", F.col("user_id"))).alias("paid_users"),
-        COUNT.alias("events"),
+        F.count(F.lit(1)).alias("events"),
     )
 
 
@@ -68,7 +67,7 @@ def plays_by_level_daily(events: DataFrame) -> DataFrame:
     return (
         _timed(plays(events))
         .groupBy(utc_date("ts").alias("day"), "level")
-        .agg(COUNT.alias("plays"), F.countDistinct("user_id").alias("listeners"))
+        .agg(F.count(F.lit(1)).alias("plays"), F.countDistinct("user_id").alias("listeners"))
     )
 
 
@@ -77,7 +76,7 @@ def top_locations(events: DataFrame, k: int = 10) -> DataFrame:
         plays(events)
         .where(F.col("location").isNotNull())
         .groupBy("location")
-        .agg(COUNT.alias("plays"), F.countDistinct("user_id").alias("listeners"))
+        .agg(F.count(F.lit(1)).alias("plays"), F.countDistinct("user_id").alias("listeners"))
     )
     order = [F.desc("plays"), F.asc("location")]
     top = counts.orderBy(*order).limit(k)
@@ -87,14 +86,14 @@ def top_locations(events: DataFrame, k: int = 10) -> DataFrame:
 
 def plays_by_user_agent(events: DataFrame) -> DataFrame:
     return plays(events).groupBy("user_agent").agg(
-        COUNT.alias("plays"), F.countDistinct("user_id").alias("listeners")
+        F.count(F.lit(1)).alias("plays"), F.countDistinct("user_id").alias("listeners")
     )
 
 
 def suspicious_play_rates(events: DataFrame, threshold: int = 60) -> DataFrame:
     rows = plays(events).where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
     agg = rows.groupBy("user_id", utc_hour_start("ts").alias("hour_start")).agg(
-        COUNT.alias("plays"), F.countDistinct("session_id").alias("sessions")
+        F.count(F.lit(1)).alias("plays"), F.countDistinct("session_id").alias("sessions")
     )
     return agg.where(F.col("plays") > threshold)
 
@@ -102,7 +101,7 @@ def suspicious_play_rates(events: DataFrame, threshold: int = 60) -> DataFrame:
 def listening_seconds_per_user_day(events: DataFrame) -> DataFrame:
     rows = plays(events).where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
     return rows.groupBy("user_id", utc_date("ts").alias("day")).agg(
-        COUNT.alias("plays"),
+        F.count(F.lit(1)).alias("plays"),
         F.coalesce(F.sum("length"), F.lit(0)).cast("decimal(28,5)").alias("listened_seconds"),
     )
 
@@ -113,7 +112,7 @@ def session_summary(events: DataFrame) -> DataFrame:
         F.min("user_id").alias("user_id"),
         F.min("ts").alias("start_ts"),
         F.max("ts").alias("end_ts"),
-        COUNT.alias("events"),
+        F.count(F.lit(1)).alias("events"),
         F.count_if(is_play).alias("plays"),
         F.countDistinct(F.when(is_play, F.col("song"))).alias("distinct_songs"),
     )
@@ -134,7 +133,7 @@ def user_listening_summary(events: DataFrame, fact: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(is_play, F.col("length"))), F.lit(0)).cast("decimal(28,5)").alias("listening_seconds"),
     )
     matched = fact.groupBy("user_id").agg(
-        COUNT.alias("matched_plays"),
+        F.count(F.lit(1)).alias("matched_plays"),
         F.countDistinct("song_id").alias("distinct_songs"),
         F.countDistinct("artist_id").alias("distinct_artists"),
     )
@@ -181,7 +180,7 @@ def upgrade_funnel(events: DataFrame) -> DataFrame:
     )
     joined = per_user.join(paid_later, "user_id", "left")
     return joined.agg(
-        COUNT.alias("free_users"),
+        F.count(F.lit(1)).alias("free_users"),
         F.count_if(F.col("visited") == 1).alias("visited_upgrade"),
         F.count_if(F.col("submitted") == 1).alias("submitted_upgrade"),
         F.count_if(F.col("paid_after") == 1).alias("paid_after"),
@@ -206,11 +205,11 @@ def new_vs_returning_users_daily(events: DataFrame) -> DataFrame:
 def first_week_cohort_retention(events: DataFrame) -> DataFrame:
     weeks = _active_user_days(events).select("user_id", iso_week_start("day").alias("week")).distinct()
     cohort = weeks.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
-    sizes = cohort.groupBy("cohort_week").agg(COUNT.alias("cohort_size"))
+    sizes = cohort.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
     active = (
         weeks.join(cohort, "user_id")
         .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset"))
-        .agg(COUNT.alias("active_users"))
+        .agg(F.count(F.lit(1)).alias("active_users"))
     )
     joined = active.join(sizes, "cohort_week")
     return joined.select(

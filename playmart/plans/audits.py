@@ -15,7 +15,6 @@ from playmart.functions.time import utc_date
 from playmart.operators.quality import duplicate_keys, null_counts, orphan_count
 from playmart.plans.star import _catalog_keys, plays
 
-COUNT = F.count(F.lit(1))
 
 # The columns that identify one logged event: all but the load number and file.
 EVENT_IDENTITY = tuple(c for c in schemas.STAGING_EVENTS.columns if c != "songplay_id")
@@ -29,7 +28,7 @@ CATALOG_FIELDS = (
 def duplicate_events_report(events: DataFrame) -> DataFrame:
     groups = events.groupBy(*EVENT_IDENTITY).agg(
         F.min("songplay_id").alias("first_id"),
-        COUNT.alias("copies"),
+        F.count(F.lit(1)).alias("copies"),
         F.countDistinct("log_file").alias("files"),
     )
     return groups.where(F.col("copies") >= 2).select("first_id", "copies", "files", "page", "user_id", "ts")
@@ -54,16 +53,16 @@ def late_rows_report(events: DataFrame) -> DataFrame:
     )
     delay = F.datediff("file_day", "event_day")
     return rows.groupBy("event_day").agg(
-        COUNT.alias("rows"),
+        F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("file_day") > F.col("event_day")).alias("late_rows"),
         F.coalesce(F.max(F.when(F.col("file_day") > F.col("event_day"), delay)), F.lit(0)).cast("int").alias("max_delay_days"),
     )
 
 
 def catalog_conflicts(catalog: DataFrame) -> DataFrame:
-    rows = catalog.groupBy("song_id").agg(COUNT.alias("rows"))
+    rows = catalog.groupBy("song_id").agg(F.count(F.lit(1)).alias("rows"))
     versions = catalog.distinct().groupBy("song_id").agg(
-        COUNT.alias("versions"),
+        F.count(F.lit(1)).alias("versions"),
         *[F.countDistinct(F.struct(c)).alias(f"_n_{c}") for c in CATALOG_FIELDS],
     )
     conflicting = F.array_compact(
@@ -102,7 +101,7 @@ def _matched_flag(events: DataFrame, catalog: DataFrame) -> DataFrame:
 def catalog_match_rate_daily(events: DataFrame, catalog: DataFrame) -> DataFrame:
     flagged = _matched_flag(events.where(F.col("ts").isNotNull()), catalog)
     agg = flagged.groupBy(utc_date("ts").alias("day")).agg(
-        COUNT.alias("plays"), F.count_if("_matched").alias("matched")
+        F.count(F.lit(1)).alias("plays"), F.count_if("_matched").alias("matched")
     )
     return agg.withColumn("match_rate", F.col("matched") / F.col("plays"))
 
@@ -110,7 +109,7 @@ def catalog_match_rate_daily(events: DataFrame, catalog: DataFrame) -> DataFrame
 def unmatched_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     flagged = _matched_flag(events, catalog).where(~F.col("_matched"))
     return flagged.groupBy("song", "artist", "length").agg(
-        COUNT.alias("plays"), F.countDistinct("user_id").alias("listeners")
+        F.count(F.lit(1)).alias("plays"), F.countDistinct("user_id").alias("listeners")
     )
 
 
@@ -121,7 +120,7 @@ def unplayed_catalog_songs(events: DataFrame, songs: DataFrame, artists: DataFra
     near = (
         plays(events)
         .groupBy(trim_lower("song").alias("_t"), trim_lower("artist").alias("_a"))
-        .agg(COUNT.alias("near_plays"))
+        .agg(F.count(F.lit(1)).alias("near_plays"))
     )
     keyed = named.select("*", trim_lower("title").alias("_t"), trim_lower("_artist_name").alias("_a"))
     joined = keyed.join(near, ["_t", "_a"], "left")

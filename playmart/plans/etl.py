@@ -30,7 +30,7 @@ from playmart.operators.keys import assign_identity
 from playmart.operators.quality import enforce
 from playmart.plans import star
 from playmart.sources.loaders import (
-    IDENTITY_ORDER,
+    identity_order,
     load_staging_songs,
     log_quarantine,
     parse_log_lines,
@@ -80,7 +80,7 @@ def load_staging(
     summary = []
     if "staging_events" not in skip:
         loaded = parsed.where(F.col("_reason").isNull()).drop("_reason", "_field")
-        numbered = assign_identity(loaded, IDENTITY_ORDER, "songplay_id")
+        numbered = assign_identity(loaded, identity_order(), "songplay_id")
         store.write(LOADED_LINES, numbered.select("log_file", "line_no", "songplay_id"), "songplay_id",
                     schemas.STAGING_EVENTS.buckets, run_id)
         _write_spec(store, schemas.STAGING_EVENTS, numbered, run_id)
@@ -167,7 +167,7 @@ def merge_new_log_files(store: TableStore, new_lines: DataFrame, jsonpaths: Data
     new_rows = parsed.where(F.col("_reason").isNull()).drop("_reason", "_field")
     start = store.read("staging_events").agg(F.max("songplay_id")).first()[0]
     seed = 0 if start is None else int(start) + 1
-    numbered = assign_identity(new_rows, IDENTITY_ORDER, "songplay_id", seed=seed)
+    numbered = assign_identity(new_rows, identity_order(), "songplay_id", seed=seed)
 
     store.write(LOADED_LINES, numbered.select("log_file", "line_no", "songplay_id"), "songplay_id",
                 schemas.STAGING_EVENTS.buckets, run_id, mode="append")

@@ -28,7 +28,7 @@ from playmart.functions.time import MS_PER_DAY, utc_date, utc_hour_start
 from playmart.operators.keys import assign_identity
 from playmart.plans.audits import EVENT_IDENTITY
 from playmart.plans.star import PLAY_PAGE, fact_rows
-from playmart.sources.loaders import IDENTITY_ORDER, log_quarantine, parse_log_lines
+from playmart.sources.loaders import identity_order, log_quarantine, parse_log_lines
 from playmart.streaming.changelog import (
     latest_per_key,
     prefix_max,
@@ -67,7 +67,7 @@ def stream_staging_events(spark: SparkSession, landing: str, fields, out: str, c
     def load(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_log_lines(batch, fields)
         loaded = parsed.where(F.col("_reason").isNull()).drop("_reason", "_field")
-        numbered = assign_identity(loaded, IDENTITY_ORDER, "songplay_id", seed=batch_id << BATCH_ID_SHIFT)
+        numbered = assign_identity(loaded, identity_order(), "songplay_id", seed=batch_id << BATCH_ID_SHIFT)
         write_batch(numbered.select("log_file", "line_no", *schemas.STAGING_EVENTS.columns), f"{out}/staging_events", batch_id)
         write_batch(log_quarantine(parsed), f"{out}/quarantine", batch_id)
 

@@ -35,31 +35,32 @@ def duplicate_keys(df: DataFrame, table: str, key: str) -> DataFrame:
     )
 
 
-def key_and_null_report(df: DataFrame, table: str, key: str | None, required: Sequence[str]) -> dict:
-    """Run both checks in one pass and return the problems found.
+def profile(df: DataFrame, key: str | None, required: Sequence[str]) -> dict:
+    """Row count, null counts of ``required`` and key problems, in one aggregation job.
 
-    Returns ``{"nulls": {column: count>0}, "null_keys": n, "repeated_keys": n}``.
-    A single aggregate computes the null counts; the key check is one more
-    aggregate over the key column only.
+    With a key, rows are first grouped by it (partial aggregation keeps a hot
+    key to one row per task before the shuffle); the second, tiny aggregate
+    adds the groups up.
     """
-    problems: dict = {"nulls": {}, "null_keys": 0, "repeated_keys": 0}
-    if required:
-        row = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in required]).first()
-        problems["nulls"] = {c: int(row[c]) for c in required if row[c]}
-    if key is not None:
-        counted = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-        row = counted.agg(
-            F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("n"))), F.lit(0)).alias("null_keys"),
-            F.coalesce(F.sum(F.when(F.col(key).isNotNull() & (F.col("n") > 1), F.col("n"))), F.lit(0)).alias("repeated"),
-        ).first()
-        problems["null_keys"] = int(row["null_keys"])
-        problems["repeated_keys"] = int(row["repeated"])
-    return problems
-
-
-def enforce(df: DataFrame, table: str, key: str | None, required: Sequence[str]) -> None:
-    """Raise ``ConstraintError`` naming the table, column and bad-row count."""
-    problems = key_and_null_report(df, table, key, required)
+    others = [c for c in required if c != key]
+    if key is None:
+        row = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in others]).first()
+        return {"rows": int(row["_rows"]), "nulls": {c: int(row[c]) for c in others if row[c]}, "null_keys": 0, "repeated_keys": 0}
+    groups = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), *[F.count_if(F.col(c).isNull()).alias(c) for c in others])
+    zero = F.lit(0)
+    row = groups.agg(
+        F.coalesce(F.sum("_n"), zero).alias("_rows"),
+        F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), zero).alias("_null_keys"),
+        F.coalesce(F.sum(F.when(F.col(key).isNotNull() & (F.col("_n") > 1), F.col("_n"))), zero).alias("_repeated"),
+        *[F.coalesce(F.sum(c), zero).alias(c) for c in others],
+    ).first()
+    nulls = {c: int(row[c]) for c in others if row[c]}
+    if key in required and row["_null_keys"]:
+        nulls = {key: int(row["_null_keys"]), **nulls}
+    return {"rows": int(row["_rows"]), "nulls": nulls, "null_keys": int(row["_null_keys"]), "repeated_keys": int(row["_repeated"])}
+
+
+def raise_on_problems(problems: dict, table: str, key: str | None) -> None:
     messages = [f"{table}.{c}: {n} null value(s)" for c, n in problems["nulls"].items()]
     if problems["null_keys"] and key not in problems["nulls"]:
         messages.append(f"{table}.{key}: {problems['null_keys']} null key(s)")
@@ -69,6 +70,13 @@ def enforce(df: DataFrame, table: str, key: str | None, required: Sequence[str])
         raise ConstraintError("; ".join(messages))
 
 
+def enforce(df: DataFrame, table: str, key: str | None, required: Sequence[str]) -> int:
+    """Raise ``ConstraintError`` naming the table, column and bad-row count; else return the row count."""
+    problems = profile(df, key, required)
+    raise_on_problems(problems, table, key)
+    return problems["rows"]
+
+
 def orphan_count(from_df: DataFrame, from_column: str, to_df: DataFrame, to_column: str) -> DataFrame:
     """``(checked_rows, orphan_rows)`` for one reference; a null counts as an orphan.
 

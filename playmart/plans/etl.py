@@ -53,7 +53,7 @@ LOG_QUARANTINE = "quarantine_log_lines"
 SONG_QUARANTINE = "quarantine_song_docs"
 
 
-def _checker(spec: schemas.TableSpec) -> Callable[[DataFrame], None]:
+def _checker(spec: schemas.TableSpec) -> Callable[[DataFrame], int]:
     return lambda written: enforce(written, spec.name, spec.key, spec.required)
 
 

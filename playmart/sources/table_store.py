@@ -48,6 +48,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self.database = database or "playmart_" + uuid.uuid5(uuid.NAMESPACE_URL, self.root).hex[:12]
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+        self._log: list[dict] | None = None
 
     # Commit log -------------------------------------------------------------
 
@@ -62,27 +63,40 @@ class TableStore:
         except Exception:  # no commit file yet
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
+    def _commit_log(self) -> list[dict]:
+        """The commit log, read once per store and kept current by this store's writes.
+
+        It holds one small row per published write, so it is read to the
+        driver whole.
+        """
+        if self._log is None:
+            self._log = sorted((r.asDict() for r in self.commits().collect()), key=lambda c: c["committed_at"])
+        return self._log
+
+    def refresh(self) -> None:
+        """Forget the cached commit log (to see commits made by other writers)."""
+        self._log = None
+
     def latest(self) -> dict[str, dict]:
         """The current base commit of each table, as small dicts (one per table)."""
-        bases = self.commits().where(F.coalesce(F.col("mode"), F.lit("replace")) == "replace")
-        current = bases.groupBy("table_name").agg(
-            F.max_by(F.struct(*[c for c in COMMIT_SCHEMA.fieldNames()]), F.col("committed_at")).alias("c")
-        )
-        return {r["table_name"]: r["c"].asDict() for r in current.collect()}
+        current: dict[str, dict] = {}
+        for c in self._commit_log():
+            mode = c.get("mode") or "replace"
+            if mode == "replace":
+                current[c["table_name"]] = c
+            elif mode == "drop":
+                current.pop(c["table_name"], None)
+        return current
 
     def appends_since(self, table: str, committed_at: int) -> list[dict]:
         """Append commits of ``table`` made after its current base."""
-        rows = (
-            self.commits()
-            .where((F.col("table_name") == table) & (F.col("mode") == "append") & (F.col("committed_at") > committed_at))
-            .orderBy("committed_at")
-            .collect()
-        )
-        return [r.asDict() for r in rows]
+        return [
+            c for c in self._commit_log()
+            if c["table_name"] == table and c.get("mode") == "append" and c["committed_at"] > committed_at
+        ]
 
     def committed_in_run(self, run_id: str) -> set[str]:
-        rows = self.commits().where(F.col("run_id") == run_id).select("table_name").distinct().collect()
-        return {r["table_name"] for r in rows}
+        return {c["table_name"] for c in self._commit_log() if c["run_id"] == run_id}
 
     # Reads ------------------------------------------------------------------
 
@@ -102,6 +116,21 @@ class TableStore:
     def has(self, table: str) -> bool:
         return table in self.latest()
 
+    def drop(self, table: str, run_id: str = "") -> bool:
+        """Unpublish ``table``: later reads fail until it is written again.
+
+        Only the commit log and the catalog change; the version folders stay,
+        since the store never deletes data an earlier run wrote. Returns
+        whether the table existed.
+        """
+        existed = self.has(table)
+        if existed:
+            entry = (table, "", "", "", 0, run_id, 0, time.time_ns(), "drop")
+            self.spark.createDataFrame([entry], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._commit_path)
+            if self._log is not None:
+                self._log.append(dict(zip(COMMIT_SCHEMA.fieldNames(), entry)))
+        return existed
+
     def _register(self, commit: dict) -> DataFrame:
         name = self._catalog_name(commit["table_name"], commit["version"])
         if not self.spark.catalog.tableExists(name.replace("`", "")):
@@ -124,15 +153,16 @@ class TableStore:
         layout_key: str,
         buckets: int,
         run_id: str = "",
-        check: Callable[[DataFrame], None] | None = None,
+        check: Callable[[DataFrame], int] | None = None,
         mode: str = "replace",
     ) -> int:
         """Write ``df`` as a new version of ``table``, check it, then publish it.
 
-        ``check`` receives the written (not yet published) rows and raises to
-        stop publication; the table then keeps its previous contents.
-        ``mode="append"`` publishes the rows in addition to the current ones
-        instead of replacing them. Returns the number of rows published.
+        ``check`` receives the written (not yet published) rows, raises to
+        stop publication (the table then keeps its previous contents) and
+        returns the row count. ``mode="append"`` publishes the rows in
+        addition to the current ones instead of replacing them. Returns the
+        number of rows published.
         """
         version = f"v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{table}/{version}"
@@ -146,11 +176,9 @@ class TableStore:
             .saveAsTable(name)
         )
         written = self.spark.table(name)
-        if check is not None:
-            check(written)
-        count = written.count()
-        commit = self.spark.createDataFrame(
-            [(table, version, path, layout_key, buckets, run_id, count, time.time_ns(), mode)], COMMIT_SCHEMA
-        )
-        commit.coalesce(1).write.mode("append").parquet(self._commit_path)
-        return count
+        count = check(written) if check is not None else written.count()
+        entry = (table, version, path, layout_key, buckets, run_id, int(count), time.time_ns(), mode)
+        self.spark.createDataFrame([entry], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._commit_path)
+        if self._log is not None:
+            self._log.append(dict(zip(COMMIT_SCHEMA.fieldNames(), entry)))
+        return int(count)

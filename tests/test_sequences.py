@@ -46,3 +46,37 @@ def test_chunked_sessions_equal_brute_force(spark):
     df = spark.createDataFrame(rows, "user_id long, ts long, plays int")
     got = chunked_gap_sessions(df, "user_id", "ts", GAP, CHUNK, sums=("plays",)).collect()
     assert sorted(tuple(r) for r in got) == _brute_sessions(rows)
+
+
+def _brute_runs(rows):
+    out = []
+    by_user = {}
+    for u, t, k, v in rows:
+        by_user.setdefault(u, []).append((t, k, v))
+    for u, items in by_user.items():
+        items.sort()
+        previous = None
+        for t, k, v in items:
+            if v != previous:
+                out.append((u, v, t, k))
+            previous = v
+    return sorted(out)
+
+
+def test_chunked_runs_equal_brute_force(spark):
+    from playmart.operators.sessions import chunked_runs
+
+    rng = random.Random(11)
+    rows, key = [], 0
+    for u in range(1, 30):
+        t = rng.randint(0, 1000)
+        level = "free"
+        for _ in range(rng.randint(1, 300 if u == 1 else 30)):
+            t += rng.choice([0, 1, 40, 99, 100, 101, 350])
+            if rng.random() < 0.2:
+                level = "paid" if level == "free" else "free"
+            key += 1
+            rows.append((u, t, key, level))
+    df = spark.createDataFrame(rows, "user_id long, ts long, songplay_id long, level string")
+    got = chunked_runs(df, "user_id", "ts", "songplay_id", "level", CHUNK).collect()
+    assert sorted(tuple(r) for r in got) == _brute_runs(rows)

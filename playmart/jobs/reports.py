@@ -239,3 +239,7 @@ def song_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def user_taste_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.user_taste_segments(inputs.fact(spark, source_dir))
+
+
+def user_listening_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.user_listening_streaks(_ev(spark, source_dir))

@@ -80,8 +80,8 @@ def enforce(df: DataFrame, table: str, key: str | None, required: Sequence[str])
 def orphan_count(from_df: DataFrame, from_column: str, to_df: DataFrame, to_column: str) -> DataFrame:
     """``(checked_rows, orphan_rows)`` for one reference; a null counts as an orphan.
 
-    The referenced keys are reduced to distinct values before the left-anti
-    join, so a referenced table with repeated keys cannot multiply rows.
+    The referenced keys are reduced to distinct values before the left join,
+    so a referenced table with repeated keys cannot multiply rows.
     """
     keys = (
         to_df.select(F.col(to_column).alias("_ref"))

@@ -227,3 +227,34 @@ def user_location_changes(events: DataFrame) -> DataFrame:
         F.max_by("location", order).alias("last_location"),
     )
     return agg.where(F.col("locations") >= 2)
+
+
+def user_listening_streaks(events: DataFrame) -> DataFrame:
+    """Per listener: the longest run of consecutive UTC days with a play, and how many runs there were.
+
+    Distinct (user, day) pairs are numbered per user in day order; days of
+    one run share ``day - number``. The window spans one user's distinct
+    days, never their events. Ties between equally long runs go to the
+    earliest.
+    """
+    days = (
+        plays(events)
+        .where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+        .select("user_id", utc_date("ts").alias("day"))
+        .distinct()
+    )
+    island = F.date_sub("day", F.row_number().over(Window.partitionBy("user_id").orderBy("day")))
+    runs_ = days.withColumn("_island", island).groupBy("user_id", "_island").agg(
+        F.min("day").alias("_from"), F.max("day").alias("_to"), F.count(F.lit(1)).alias("_len")
+    )
+    best = runs_.groupBy("user_id").agg(
+        F.min_by(F.struct("_len", "_from", "_to"), F.struct(-F.col("_len"), F.col("_from"))).alias("_b"),
+        F.count(F.lit(1)).alias("streaks"),
+    )
+    return best.select(
+        "user_id",
+        F.col("_b._len").cast("int").alias("longest_days"),
+        F.col("_b._from").alias("longest_from"),
+        F.col("_b._to").alias("longest_to"),
+        "streaks",
+    )

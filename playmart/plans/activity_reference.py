@@ -149,3 +149,21 @@ APPROX_DAILY_ACTIVE_USERS_EXACT_SQL = f"""
 SELECT {DAY} AS day, count(DISTINCT user_id) AS active_users
 FROM event_log WHERE user_id IS NOT NULL AND ts IS NOT NULL GROUP BY 1
 """
+
+USER_LISTENING_STREAKS_SQL = f"""
+WITH days AS (
+    SELECT DISTINCT user_id, {DAY} AS day FROM event_log
+    WHERE page = 'NextSong' AND user_id IS NOT NULL AND ts IS NOT NULL
+),
+runs AS (
+    SELECT user_id, min(day) AS d0, max(day) AS d1, count(*) AS n FROM (
+        SELECT user_id, day, day - CAST(row_number() OVER (PARTITION BY user_id ORDER BY day) AS INT) AS island FROM days
+    ) GROUP BY user_id, island
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, d0) AS rn,
+           count(*) OVER (PARTITION BY user_id) AS streaks
+    FROM runs
+)
+SELECT user_id, CAST(n AS INT) AS longest_days, d0 AS longest_from, d1 AS longest_to, streaks FROM ranked WHERE rn = 1
+"""

@@ -60,6 +60,7 @@ CASES = {
     "first_week_cohort_retention": (reports.first_week_cohort_retention, act.FIRST_WEEK_COHORT_RETENTION_SQL),
     "new_vs_returning_users_daily": (reports.new_vs_returning_users_daily, act.NEW_VS_RETURNING_USERS_DAILY_SQL),
     "user_location_changes": (reports.user_location_changes, act.USER_LOCATION_CHANGES_SQL),
+    "user_listening_streaks": (reports.user_listening_streaks, act.USER_LISTENING_STREAKS_SQL),
     "duplicate_events_report": (reports.duplicate_events_report, aud.DUPLICATE_EVENTS_REPORT_SQL),
     "dedupe_event_log": (pipeline.dedupe_event_log, aud.DEDUPE_EVENT_LOG_SQL),
     "late_rows_report": (reports.late_rows_report, aud.LATE_ROWS_REPORT_SQL),

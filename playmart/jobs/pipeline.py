@@ -27,7 +27,7 @@ def load_staging_events(spark: SparkSession, source_dir: str) -> DataFrame:
     store = new_store(spark, "load_staging_events")
     spec = schemas.STAGING_EVENTS
     store.write(spec.name, staged, spec.layout_key, spec.buckets)
-    store.write(etl.LOG_QUARANTINE, quarantine, "log_file", 1)
+    store.write(etl.LOG_QUARANTINE, quarantine, "log_file")
     return store.read(spec.name).select(*spec.columns)
 
 
@@ -36,7 +36,7 @@ def load_staging_songs(spark: SparkSession, source_dir: str) -> DataFrame:
     store = new_store(spark, "load_staging_songs")
     spec = schemas.STAGING_SONGS
     store.write(spec.name, staged, spec.layout_key, spec.buckets)
-    store.write(etl.SONG_QUARANTINE, quarantine, "song_file", 1)
+    store.write(etl.SONG_QUARANTINE, quarantine, "song_file")
     return store.read(spec.name).select(*spec.columns)
 
 
@@ -74,7 +74,7 @@ def dedupe_event_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """The log without repeated deliveries, written as a table keyed by songplay_id."""
     deduped = audits.dedupe_event_log(inputs.event_log(spark, source_dir))
     store = new_store(spark, "dedupe_event_log")
-    store.write("event_log_deduped", deduped, "songplay_id", schemas.STAGING_EVENTS.buckets)
+    store.write("event_log_deduped", deduped, "songplay_id")
     return store.read("event_log_deduped").select(*deduped.columns)
 
 
@@ -82,5 +82,5 @@ def user_level_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Level validity periods, written as a table laid out by user."""
     history = sequences.user_level_history(inputs.staging_events(spark, source_dir))
     store = new_store(spark, "user_level_history")
-    store.write("user_level_history", history, "user_id", schemas.USERS.buckets)
+    store.write("user_level_history", history, "user_id")
     return store.read("user_level_history").select(*history.columns)

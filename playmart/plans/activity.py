@@ -15,7 +15,6 @@ from playmart.functions.time import iso_week_start, utc_date, utc_hour_start
 from playmart.plans.star import PLAY_PAGE, plays
 
 
-
 def _timed(events: DataFrame) -> DataFrame:
     return events.where(F.col("ts").isNotNull())
 

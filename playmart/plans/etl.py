@@ -82,13 +82,13 @@ def load_staging(
         loaded = parsed.where(F.col("_reason").isNull()).drop("_reason", "_field")
         numbered = assign_identity(loaded, identity_order(), "songplay_id")
         store.write(LOADED_LINES, numbered.select("log_file", "line_no", "songplay_id"), "songplay_id",
-                    schemas.STAGING_EVENTS.buckets, run_id)
+                    None, run_id)
         _write_spec(store, schemas.STAGING_EVENTS, numbered, run_id)
-        store.write(LOG_QUARANTINE, log_quarantine(parsed), "log_file", 1, run_id)
+        store.write(LOG_QUARANTINE, log_quarantine(parsed), "log_file", None, run_id)
     if "staging_songs" not in skip:
         songs, song_q = load_staging_songs(song_docs)
         _write_spec(store, schemas.STAGING_SONGS, songs, run_id, check=False)
-        store.write(SONG_QUARANTINE, song_q, "song_file", 1, run_id)
+        store.write(SONG_QUARANTINE, song_q, "song_file", None, run_id)
     latest = store.latest()
     for table, quarantine in (("staging_events", LOG_QUARANTINE), ("staging_songs", SONG_QUARANTINE)):
         summary.append((table, latest[table]["row_count"], latest[quarantine]["row_count"]))
@@ -170,8 +170,8 @@ def merge_new_log_files(store: TableStore, new_lines: DataFrame, jsonpaths: Data
     numbered = assign_identity(new_rows, identity_order(), "songplay_id", seed=seed)
 
     store.write(LOADED_LINES, numbered.select("log_file", "line_no", "songplay_id"), "songplay_id",
-                schemas.STAGING_EVENTS.buckets, run_id, mode="append")
-    store.write(LOG_QUARANTINE, log_quarantine(parsed), "log_file", 1, run_id, mode="append")
+                None, run_id, mode="append")
+    store.write(LOG_QUARANTINE, log_quarantine(parsed), "log_file", None, run_id, mode="append")
     _write_spec(store, schemas.STAGING_EVENTS, numbered, run_id, check=False, mode="append")
     new_events = numbered.select(*schemas.STAGING_EVENTS.columns)
 
@@ -180,7 +180,7 @@ def merge_new_log_files(store: TableStore, new_lines: DataFrame, jsonpaths: Data
         old_songs = store.read("staging_songs")
         added = songs.exceptAll(old_songs)
         _write_spec(store, schemas.STAGING_SONGS, added, run_id, check=False, mode="append")
-        store.write(SONG_QUARANTINE, song_q, "song_file", 1, run_id)
+        store.write(SONG_QUARANTINE, song_q, "song_file", None, run_id)
     catalog = store.read("staging_songs")
 
     # New songs and artists: only keys the dimensions do not hold yet.

@@ -21,7 +21,8 @@ class TableSpec:
     key: str | None
     required: tuple[str, ...]
     layout_key: str
-    buckets: int = 16
+    # Bucket count when written; None follows the session's shuffle partitions.
+    buckets: int | None = None
 
     @property
     def columns(self) -> list[str]:

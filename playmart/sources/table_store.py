@@ -22,7 +22,6 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMIT_SCHEMA = T.StructType(
@@ -151,7 +150,7 @@ class TableStore:
         table: str,
         df: DataFrame,
         layout_key: str,
-        buckets: int,
+        buckets: int | None = None,
         run_id: str = "",
         check: Callable[[DataFrame], int] | None = None,
         mode: str = "replace",
@@ -164,6 +163,8 @@ class TableStore:
         addition to the current ones instead of replacing them. Returns the
         number of rows published.
         """
+        if buckets is None:
+            buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         version = f"v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{table}/{version}"
         name = self._catalog_name(table, version)

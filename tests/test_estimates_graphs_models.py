@@ -5,7 +5,6 @@ from __future__ import annotations
 import collections
 
 import numpy as np
-import pytest
 
 from playmart.jobs import inputs, reports
 from playmart.plans import activity_reference as act
@@ -105,13 +104,6 @@ def test_components_match_union_find(spark, sf001):
             assert comps[a] == (smallest, len(group))
 
 
-def _auc(scores, labels):
-    pos = [s for s, y in zip(scores, labels) if y == 1]
-    neg = [s for s, y in zip(scores, labels) if y == 0]
-    wins = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg)
-    return wins / (len(pos) * len(neg))
-
-
 def test_churn_scores_only_held_out_users(spark, sf001):
     rows = reports.churn_prediction(spark, sf001).collect()
     assert rows and all(r.user_id % 5 == 0 for r in rows)

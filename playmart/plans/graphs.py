@@ -11,25 +11,34 @@ from playmart.plans.sequences import song_transitions
 MIN_SHARED_LISTENERS = 5
 
 
+LISTENER_CHUNK = 256
+
+
 def artist_co_listening(fact: DataFrame, min_shared: int = MIN_SHARED_LISTENERS) -> DataFrame:
     """Artist pairs sharing at least ``min_shared`` listeners, with overlap and Jaccard similarity.
 
-    A sparse co-occurrence count: listeners are reduced to distinct
-    (artist, user) pairs; artists with fewer than ``min_shared`` listeners,
-    which can reach no qualifying pair, are dropped first, and so are users
-    left with a single artist. The self-join on user then counts shared
-    listeners per artist pair. Adaptive execution splits a user with very
-    many artists across tasks.
+    A sparse co-occurrence count. Listeners are reduced to distinct (artist,
+    user) pairs; artists with fewer than ``min_shared`` listeners, which can
+    reach no qualifying pair, are dropped first, and so are users left with a
+    single artist. Pairs are then counted per listener, with heavy listeners
+    salted: a listener's artists are cut into chunks of about
+    ``LISTENER_CHUNK``, and every pair of chunks of the same listener gets
+    its own join key, so one key forms at most about ``LISTENER_CHUNK``
+    squared pairs and a heavy listener spreads over many tasks.
     """
     listens = fact.select("artist_id", "user_id").where(F.col("user_id").isNotNull()).distinct()
     sizes = listens.groupBy("artist_id").agg(F.count(F.lit(1)).alias("listeners"))
     eligible = listens.join(sizes.where(F.col("listeners") >= min_shared).select("artist_id"), "artist_id")
     spread = eligible.groupBy("user_id").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") >= 2)
-    kept = eligible.join(spread.select("user_id"), "user_id")
-    a = kept.select("user_id", F.col("artist_id").alias("artist_a"))
-    b = kept.select("user_id", F.col("artist_id").alias("artist_b"))
+    chunks = F.greatest(F.lit(1), F.ceil(F.col("_k") / LISTENER_CHUNK)).cast("int")
+    kept = eligible.join(spread.select("user_id", chunks.alias("_chunks")), "user_id").withColumn(
+        "_chunk", F.pmod(F.xxhash64("artist_id"), F.col("_chunks")).cast("int")
+    )
+    every_chunk = F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1))
+    a = kept.select("user_id", F.col("_chunk").alias("_ca"), every_chunk.alias("_cb"), F.col("artist_id").alias("artist_a"))
+    b = kept.select("user_id", every_chunk.alias("_ca"), F.col("_chunk").alias("_cb"), F.col("artist_id").alias("artist_b"))
     shared = (
-        a.join(b, "user_id")
+        a.join(b, ["user_id", "_ca", "_cb"])
         .where(F.col("artist_a") < F.col("artist_b"))
         .groupBy("artist_a", "artist_b")
         .agg(F.count(F.lit(1)).alias("shared"))

@@ -80,3 +80,27 @@ def test_chunked_runs_equal_brute_force(spark):
     df = spark.createDataFrame(rows, "user_id long, ts long, songplay_id long, level string")
     got = chunked_runs(df, "user_id", "ts", "songplay_id", "level", CHUNK).collect()
     assert sorted(tuple(r) for r in got) == _brute_runs(rows)
+
+
+def test_co_listening_counts_with_salted_heavy_listeners(spark, monkeypatch):
+    import itertools
+
+    from playmart.plans import graphs
+
+    monkeypatch.setattr(graphs, "LISTENER_CHUNK", 3)
+    rng = random.Random(5)
+    rows = []
+    for u in range(1, 40):
+        artists = rng.sample(range(30), 25 if u < 4 else rng.randint(1, 8))
+        rows += [(f"AR{a:02d}", u) for a in artists for _ in range(rng.randint(1, 2))]
+    fact = spark.createDataFrame(rows, "artist_id string, user_id long")
+    got = {(r.artist_a, r.artist_b): r.shared for r in graphs.artist_co_listening(fact).collect()}
+    listeners = {}
+    for a, u in rows:
+        listeners.setdefault(a, set()).add(u)
+    want = {}
+    for a, b in itertools.combinations(sorted(listeners), 2):
+        n = len(listeners[a] & listeners[b])
+        if n >= 5:
+            want[(a, b)] = n
+    assert got == want

@@ -104,3 +104,20 @@ def test_co_listening_counts_with_salted_heavy_listeners(spark, monkeypatch):
         if n >= 5:
             want[(a, b)] = n
     assert got == want
+
+
+def test_identity_is_consecutive_and_ignores_partitioning(spark):
+    from pyspark.sql import functions as F
+
+    from playmart.operators.keys import assign_identity
+
+    rng = random.Random(3)
+    rows = [(rng.choice([None, rng.randint(0, 50)]), f"f{rng.randint(0, 3)}", i) for i in range(500)]
+    df = spark.createDataFrame(rows, "ts long, log_file string, line_no int")
+    order = [F.asc_nulls_first("ts"), F.asc("log_file"), F.asc("line_no")]
+    a = {(r.log_file, r.line_no): r.songplay_id for r in assign_identity(df.repartition(7), order).collect()}
+    b = {(r.log_file, r.line_no): r.songplay_id for r in assign_identity(df.coalesce(1), order, partitions=3).collect()}
+    assert a == b
+    assert sorted(a.values()) == list(range(500))
+    expected = sorted(rows, key=lambda r: (r[0] is not None, r[0] if r[0] is not None else 0, r[1], r[2]))
+    assert [a[(f, n)] for _, f, n in expected] == list(range(500))

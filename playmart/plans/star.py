@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart import schemas
+from playmart.config import shared_dir
 from playmart.functions.columns import ascending_key, descending_numeric_key, order_key
 from playmart.functions.numeric import decimal_text, truncate_whole
 from playmart.functions.time import calendar_parts, epoch_ms_to_timestamp
@@ -101,11 +102,21 @@ def fact_rows(events: DataFrame, catalog: DataFrame, **options) -> DataFrame:
     return matched_plays(events, catalog, **options)
 
 
+def checked(df: DataFrame, spec: schemas.TableSpec, key: str | None = None) -> DataFrame:
+    """Compute ``df`` once into a reliable checkpoint, check its required columns, and return it.
+
+    The check and the caller then read the same materialized rows instead of
+    running the plan (for the fact, the play-to-catalog join) twice.
+    """
+    shared_dir(df.sparkSession)
+    pinned = df.checkpoint(eager=True)
+    enforce(pinned, spec.name, key, spec.required)
+    return pinned
+
+
 def fact_songplays(events: DataFrame, catalog: DataFrame, **options) -> DataFrame:
     """The songplays fact; fails, with null counts per column, if a required column would be null."""
-    fact = fact_rows(events, catalog, **options)
-    enforce(fact, "songplays", None, schemas.SONGPLAYS.required)
-    return fact
+    return checked(fact_rows(events, catalog, **options), schemas.SONGPLAYS)
 
 
 def users_rows(events: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -156,21 +167,15 @@ def time_rows(songplays: DataFrame) -> DataFrame:
 
 
 def dim_users(events: DataFrame) -> DataFrame:
-    users = users_rows(events)
-    enforce(users, "users", None, schemas.USERS.required)
-    return users
+    return checked(users_rows(events), schemas.USERS)
 
 
 def dim_songs(catalog: DataFrame) -> DataFrame:
-    songs = songs_rows(catalog)
-    enforce(songs, "songs", None, schemas.SONGS.required)
-    return songs
+    return checked(songs_rows(catalog), schemas.SONGS)
 
 
 def dim_artists(catalog: DataFrame) -> DataFrame:
-    artists = artists_rows(catalog)
-    enforce(artists, "artists", None, schemas.ARTISTS.required)
-    return artists
+    return checked(artists_rows(catalog), schemas.ARTISTS)
 
 
 def dim_time(songplays: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from playmart import schemas
 from playmart.config import shared_dir
 from playmart.functions.columns import ascending_key, descending_numeric_key, order_key
-from playmart.functions.numeric import decimal_text, truncate_whole
+from playmart.functions.numeric import decimal_text, quantize, truncate_whole
 from playmart.functions.time import calendar_parts, epoch_ms_to_timestamp
 from playmart.operators.keys import first_by_key
 from playmart.operators.quality import enforce
@@ -28,9 +28,14 @@ def plays(events: DataFrame) -> DataFrame:
     return events.where(F.col("page") == PLAY_PAGE)
 
 
-def _catalog_keys(catalog: DataFrame, whole_seconds: bool) -> DataFrame:
+def _whole(c: str, rounding: str):
+    """A length in whole seconds: truncated toward zero, or rounded half away from zero."""
+    return truncate_whole(c) if rounding == "down" else quantize(c, 0, "half_up").cast("long")
+
+
+def _catalog_keys(catalog: DataFrame, whole_seconds: bool, rounding: str = "down") -> DataFrame:
     """One row per (title, artist_name, duration) with its lowest (song_id, artist_id)."""
-    duration = truncate_whole("duration") if whole_seconds else F.col("duration")
+    duration = _whole("duration", rounding) if whole_seconds else F.col("duration")
     keyed = catalog.select(
         F.col("title").alias("_song"),
         F.col("artist_name").alias("_artist"),
@@ -78,21 +83,25 @@ def matched_plays(
     whole_seconds: bool = False,
     all_matches: bool = False,
     extra: tuple[str, ...] = (),
+    rounding: str = "down",
 ) -> DataFrame:
     """Plays joined to the catalog on song = title, artist = artist_name, length = duration.
 
     The match is exact (case, blanks and Unicode form count) and nulls never
     match. By default each play keeps its lowest (song_id, artist_id) match;
     ``all_matches`` keeps one row per matching catalog row. ``whole_seconds``
-    truncates both lengths to whole seconds before comparing. ``extra`` names
-    event columns to carry beside the fact columns.
+    truncates both lengths to whole seconds before comparing (``rounding=
+    "half_up"`` rounds them instead). ``extra`` names event columns to carry
+    beside the fact columns.
     """
-    length = truncate_whole("length") if whole_seconds else F.col("length")
+    if rounding not in ("down", "half_up"):
+        raise ValueError(f"unknown rounding {rounding!r}")
+    length = _whole("length", rounding) if whole_seconds else F.col("length")
     p = plays(events).select(
         "songplay_id", "ts", "user_id", "level", "session_id", "location", "user_agent",
         F.col("song").alias("_song"), F.col("artist").alias("_artist"), length.alias("_length"), *extra,
     )
-    cat = _catalog_rows(catalog) if all_matches else _catalog_keys(catalog, whole_seconds)
+    cat = _catalog_rows(catalog) if all_matches else _catalog_keys(catalog, whole_seconds, rounding)
     joined = p.join(cat, ["_song", "_artist", "_length"], "inner")
     return _fact_columns(joined, extra)
 

@@ -75,6 +75,14 @@ def test_whole_seconds_matches_below_one_second(spark, catalog):
     assert sorted((r.songplay_id, r.song_id) for r in fact.collect()) == [(0, "SO1"), (1, "SO1"), (2, "SO2"), (3, "SO1")]
 
 
+def test_whole_seconds_can_round_half_up(spark, catalog):
+    events = EVENTS + [(8, "NextSong", 1, "free", "Dawn", "North", "199.6", 1609632000009)]
+    truncated = star.fact_rows(_events(spark, events), catalog, whole_seconds=True)
+    rounded = star.fact_rows(_events(spark, events), catalog, whole_seconds=True, rounding="half_up")
+    assert 8 not in {r.songplay_id for r in truncated.collect()}
+    assert {r.songplay_id for r in rounded.collect()} == {0, 1, 2, 3, 8}
+
+
 def test_users_take_latest_event(spark):
     users = star.dim_users(_events(spark))
     assert sorted((r.user_id, r.level) for r in users.collect()) == [(1, "paid"), (2, "free"), (3, "free")]

@@ -243,3 +243,7 @@ def user_taste_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def user_listening_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
     return activity.user_listening_streaks(_ev(spark, source_dir))
+
+
+def song_discoveries_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return listening.song_discoveries_daily(inputs.fact(spark, source_dir))

@@ -123,3 +123,15 @@ FROM pairs p JOIN sizes sa ON sa.artist_id = p.artist_a JOIN sizes sb ON sb.arti
 APPROX_DISTINCT_LISTENERS_PER_SONG_EXACT_SQL = FACT_CTE + """
 SELECT song_id, count(DISTINCT user_id) AS listeners FROM fact GROUP BY song_id
 """
+
+SONG_DISCOVERIES_DAILY_SQL = FACT_CTE + """
+, daily AS (SELECT CAST(start_time AS DATE) AS day, count(*) AS plays FROM fact WHERE start_time IS NOT NULL GROUP BY 1),
+firsts AS (
+    SELECT CAST(min(start_time) AS DATE) AS day, user_id FROM fact
+    WHERE start_time IS NOT NULL AND user_id IS NOT NULL GROUP BY user_id, song_id
+),
+found AS (SELECT day, count(*) AS discoveries, count(DISTINCT user_id) AS discoverers FROM firsts GROUP BY day)
+SELECT d.day, d.plays, coalesce(f.discoveries, 0) AS discoveries, coalesce(f.discoverers, 0) AS discoverers,
+       coalesce(f.discoveries, 0) / d.plays AS discovery_share
+FROM daily d LEFT JOIN found f ON d.day = f.day
+"""

@@ -42,6 +42,7 @@ CASES = {
     "artist_rolling_7day_plays": (reports.artist_rolling_7day_plays, lis.ARTIST_ROLLING_7DAY_PLAYS_SQL),
     "trending_songs_weekly": (reports.trending_songs_weekly, lis.TRENDING_SONGS_WEEKLY_SQL),
     "song_transitions": (reports.song_transitions, lis.SONG_TRANSITIONS_SQL),
+    "song_discoveries_daily": (reports.song_discoveries_daily, lis.SONG_DISCOVERIES_DAILY_SQL),
     "artist_co_listening": (reports.artist_co_listening, lis.ARTIST_CO_LISTENING_SQL),
     "page_views_daily": (reports.page_views_daily, act.PAGE_VIEWS_DAILY_SQL),
     "error_rate_daily": (reports.error_rate_daily, act.ERROR_RATE_DAILY_SQL),

@@ -1,10 +1,10 @@
 """Iterative graph algorithms as DataFrame joins: PageRank and connected components.
 
-Both keep the edge table hash-partitioned by its source vertex and cached,
-and the vertex table partitioned the same way, so each iteration's join
-needs no shuffle of the edges; only the per-vertex aggregate moves. The
-vertex table is checkpointed to the shared folder every few iterations, so
-the plan stays short and a lost executor costs one stretch of iterations.
+PageRank keeps the edge table hash-partitioned by its source vertex and
+cached, and the vertex table partitioned the same way, so each iteration's
+join needs no shuffle of the edges; only the per-vertex aggregate moves. Both
+algorithms checkpoint to the shared folder, so the plan stays short and a lost
+executor costs one stretch of iterations.
 """
 
 from __future__ import annotations
@@ -78,34 +78,33 @@ def pagerank(
         ranks = new
         dangling = stats["dangling"] or 0.0
         if stats["delta"] is not None and stats["delta"] < tolerance:
-            break
-    norm.unpersist()
-    return ranks.select("id", "rank")
+            norm.unpersist()
+            return ranks.select("id", "rank")
+    raise RuntimeError(f"PageRank still changes by {stats['delta']:.3g} after {max_iterations} iterations")
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest id of its connected component.
 
     ``vertices`` has ``id``; ``edges`` has ``src`` and ``dst`` (undirected).
-    Each round gives every vertex the smallest label among itself and its
-    neighbours, until no label changes. Returns ``(id, component)``.
+    Alternates two steps until the edges no longer change: every vertex links
+    its larger neighbours to its smallest one, then its smaller neighbours.
+    Both keep the components and shorten the paths, so the number of rounds
+    grows with the logarithm of the longest path. Returns ``(id, component)``.
     """
-    spark = vertices.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().repartition(parts, "src").cache()
-    labels = _checkpoint(vertices.select("id", F.col("id").alias("component")).repartition(parts, "id"))
-    for i in range(1, max_iterations + 1):
-        offered = both.join(labels.select(F.col("id").alias("src"), "component"), "src").select(
-            F.col("dst").alias("id"), "component"
-        )
-        best = offered.unionByName(labels).groupBy("id").agg(F.min("component").alias("component"))
-        best = _checkpoint(best) if i % CHECKPOINT_EVERY == 0 else best.cache()
-        stable = best.join(labels.select("id", F.col("component").alias("_old")), "id").where(
-            F.col("component") != F.col("_old")
-        ).isEmpty()
-        labels = best
-        if stable:
+    src, dst = F.col("src"), F.col("dst")
+    links = edges.where(src != dst).select(F.greatest(src, dst).alias("src"), F.least(src, dst).alias("dst")).distinct()
+    links, before = _checkpoint(links), None
+    while True:
+        state = links.agg(F.count("*"), F.expr("bit_xor(xxhash64(src, dst))")).first()
+        if state == before or state[0] == 0:
             break
-    both.unpersist()
-    return labels
+        before = state
+        both = links.unionByName(links.select(dst.alias("src"), src.alias("dst")))
+        smallest = both.groupBy("src").agg(F.min("dst").alias("_min")).select("src", F.least("src", "_min").alias("_min"))
+        larger = both.join(smallest, "src").where(dst > src).select(dst.alias("src"), F.col("_min").alias("dst")).distinct()
+        smallest = larger.groupBy("src").agg(F.min("dst").alias("_min"))
+        smaller = larger.join(smallest, "src").where(dst != F.col("_min")).select(dst.alias("src"), F.col("_min").alias("dst"))
+        links = _checkpoint(smaller.unionByName(smallest.withColumnRenamed("_min", "dst")).distinct())
+    roots = links.select(src.alias("id"), dst.alias("component"))
+    return vertices.select("id").join(roots, "id", "left").select("id", F.coalesce("component", "id").alias("component"))

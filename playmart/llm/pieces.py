@@ -121,9 +121,9 @@ def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_co
         memo = kept(("pieces", hash(model)), lambda: WordMemo(PieceTable(model).units, limit=400_000))
         for batch in batches:
             flat, ends, decoded = [], [0], []
-            for text in utf8_texts(batch.column("_text")):
-                units = UNITS.findall(b" " + text.replace(SPACE.encode(), b" ")) if text else []
-                ids, surfaces = zip(*memo.results(units)) if units else ((), ())
+            units = (UNITS.findall(b" " + t.replace(SPACE.encode(), b" ")) if t else [] for t in utf8_texts(batch.column("_text")))
+            for results in memo.by_text(units):
+                ids, surfaces = list(zip(*results)) or ((), ())
                 flat.append(b"".join(ids))
                 ends.append(ends[-1] + len(flat[-1]) // 4)
                 decoded.append(b"".join(surfaces)[1:])  # less the dummy space

@@ -2,42 +2,55 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
+from unicodedata import normalize
 
+import regex
 from tokenizers import Tokenizer
 
+#: The characters that stand for bytes in byte-level vocabularies: printable Latin-1 bytes are themselves, the others follow from 256 on.
+_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_CHARS = {b: b for b in _PRINTABLE} | {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - _PRINTABLE))}
+
+
+def byte_symbols(piece: str) -> str:
+    """A pre-token as byte-level symbols, one character for each UTF-8 byte."""
+    return piece.encode().decode("latin-1").translate(BYTE_CHARS)
+
 
 class Pretokens:
-    """Splits words the way a tokenizer does, many words in one library call.
+    """Splits words the way a tokenizer file says, and looks up each pre-token.
 
+    The file must normalize by NFC, single spaces and lower case, and split by
+    a pattern that leaves white space out; others raise ``ValueError``.
     ``of_pieces`` gives the results of pre-tokens, in order. ``of_text`` gives
-    the result of a whole text; it is used for the rare words that hold one of
-    the model's special strings or white space other than ASCII.
+    the result of a whole text by the library itself; it is used for the rare
+    words that hold one of the file's special strings.
     """
 
-    def __init__(self, tokenizer: Tokenizer, of_pieces: Callable[[list[str]], list], of_text: Callable[[str], object]) -> None:
-        self.normalize = tokenizer.normalizer.normalize_str
-        self.split = tokenizer.pre_tokenizer.pre_tokenize_str
-        self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    def __init__(self, model_json: str, of_pieces: Callable[[list[str]], list], of_text: Callable[[list[int]], object]) -> None:
+        spec = json.loads(model_json)
+        steps = [s["type"] for s in (spec["normalizer"] or {}).get("normalizers", [])]
+        split = (spec["pre_tokenizer"] or {}).get("pretokenizers", [{}])[0]
+        if steps != ["NFC", "Replace", "Lowercase"] or split.get("behavior") != "Removed" or not split.get("invert"):
+            raise ValueError("only lower-casing tokenizers that drop white space are supported")
+        self.find = regex.compile(split["pattern"]["Regex"]).findall
+        self.special = [t["content"] for t in spec["added_tokens"]]
         self.of_pieces = of_pieces
-        self.of_text = of_text
+        tokenizer = Tokenizer.from_str(model_json)
+        self.of_text = lambda text: of_text(tokenizer.encode(text, add_special_tokens=False).ids)
 
     def words(self, words: list[bytes]) -> list[list]:
         """The results of each word's pre-tokens."""
         joined = b" ".join(words).decode()
-        normal = self.normalize(joined)
-        parts = normal.split(" ")
-        if len(parts) != len(words) or any(s in joined for s in self.special):
+        # Lower-casing goes character by character, so a last sigma is like any other.
+        parts = normalize("NFC", joined).replace("Σ", "σ").lower().split(" ")
+        if any(s in joined for s in self.special):
             if len(words) == 1:
                 return [[self.of_text(joined)]]
             half = len(words) // 2
             return self.words(words[:half]) + self.words(words[half:])
-        pieces = self.split(normal)
-        found: list[list] = [[] for _ in words]
-        word, end = 0, len(parts[0])
-        for (_, (start, _)), result in zip(pieces, self.of_pieces([p for p, _ in pieces]), strict=True):
-            while start >= end:
-                word += 1
-                end += 1 + len(parts[word])
-            found[word].append(result)
-        return found
+        pieces = list(map(self.find, parts))
+        results = iter(self.of_pieces([p for found in pieces for p in found]))
+        return [[next(results) for _ in found] for found in pieces]

@@ -9,15 +9,13 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from playmart.llm.bpe import merge
-from playmart.llm.pretokens import Pretokens
+from playmart.llm.pretokens import Pretokens, byte_symbols
 from playmart.llm.workers import WordMemo, kept, utf8_texts
 
 
@@ -26,18 +24,16 @@ class WordCounter:
 
     def __init__(self, model_json: str) -> None:
         model = json.loads(model_json)["model"]
-        tokenizer = Tokenizer.from_str(model_json)
         self.suffix = model.get("end_of_word_suffix") or ""
         pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
         self.ranks = {(a, b): i for i, (a, b) in enumerate(pairs)}
-        count = lru_cache(1 << 18)(self.piece)
-        self.pretokens = Pretokens(
-            tokenizer, lambda pieces: list(map(count, pieces)), lambda text: len(tokenizer.encode(text, add_special_tokens=False).ids)
-        )
+        known = WordMemo(lambda pieces: list(map(self.piece, pieces)), limit=300_000)
+        self.pretokens = Pretokens(model_json, lambda pieces: list(known.results(pieces)), len)
 
     def piece(self, piece: str) -> int:
-        """Tokens of one pre-token: its symbols less its merges."""
-        symbols = [*piece[:-1], piece[-1] + self.suffix]
+        """Tokens of one pre-token: its byte symbols less its merges."""
+        symbols = [*byte_symbols(piece)]
+        symbols[-1] += self.suffix
         merges, _ = merge(symbols, lambda a, b: self.ranks.get((a, b)))
         return len(symbols) - merges
 
@@ -60,7 +56,7 @@ def count_tokens(docs: DataFrame, model_json: str, id_col: str = "doc_id", text_
         for batch in batches:
             texts = utf8_texts(batch.column(1))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(map(len, texts), pa.int64()), pa.array((sum(memo.results(t.split())) for t in texts), pa.int64())],
+                [batch.column(0), pa.array(map(len, texts), pa.int64()), pa.array(map(sum, memo.by_text(t.split() for t in texts)), pa.int64())],
                 ["id", "n_bytes", "n_tokens"],
             )
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from playmart.llm.pretokens import Pretokens
+from playmart.llm.pretokens import Pretokens, byte_symbols
 from playmart.llm.workers import WordMemo, kept, utf8_texts
 
 SHARD_SCHEMA = "shard string, first_doc bigint, n_docs bigint, n_tokens bigint"
@@ -37,17 +37,13 @@ class WordEncoder:
     """Encodes words with the ``tokenizers`` library; repeated pre-tokens are encoded once."""
 
     def __init__(self, model_json: str, dtype: str) -> None:
-        tokenizer = Tokenizer.from_str(model_json)
-        self.model = Tokenizer(tokenizer.model)
+        self.model = Tokenizer(Tokenizer.from_str(model_json).model)
         self.dtype = dtype
         known = WordMemo(self.pieces, limit=300_000)
-        self.pretokens = Pretokens(
-            tokenizer, lambda pieces: list(known.results(pieces)),
-            lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype).tobytes(),
-        )
+        self.pretokens = Pretokens(model_json, lambda pieces: list(known.results(pieces)), lambda ids: np.array(ids, dtype).tobytes())
 
     def pieces(self, pieces: list[str]) -> list[bytes]:
-        encoded = self.model.encode(pieces, is_pretokenized=True, add_special_tokens=False)
+        encoded = self.model.encode(list(map(byte_symbols, pieces)), is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoded.ids, self.dtype)
         cuts = (np.searchsorted(np.array(encoded.word_ids), np.arange(1, len(pieces) + 1)) * ids.itemsize).tolist()
         data = ids.tobytes()
@@ -93,8 +89,8 @@ def write_token_files(docs: DataFrame, model_json: str, folder: str, end_id: int
         for batch in batches:
             doc_ids += batch.column(0).to_pylist()
             out = out or store.open_output_stream(f"{root}/{shard}.ids")
-            for text in utf8_texts(batch.column(1)):
-                data = b"".join(memo.results(text.split()))
+            for results in memo.by_text(t.split() for t in utf8_texts(batch.column(1))):
+                data = b"".join(results)
                 out.write(data)
                 out.write(end)
                 written += (len(data) + len(end)) // len(end)

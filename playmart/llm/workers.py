@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
 
 import pyarrow as pa
 
@@ -20,26 +21,32 @@ def kept(key: object, make: Callable[[], object]) -> object:
     return store[key]
 
 
-class WordMemo(dict):
-    """Results by word, emptied whenever it would outgrow ``limit`` entries.
+class WordMemo:
+    """Results by word, emptied whenever they would outgrow ``limit`` entries.
 
     ``compute`` takes a list of new words and returns their results in order.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], list], limit: int = 600_000) -> None:
-        super().__init__()
+    def __init__(self, compute: Callable[[list], list], limit: int = 600_000) -> None:
         self.compute = compute
         self.limit = limit
+        self.known: dict = {}
 
-    def results(self, words: list[bytes]) -> Iterator:
+    def results(self, words: list) -> Iterator:
         """The results of ``words``, in order, computing those not known yet."""
-        new = list(set(words).difference(self))
+        new = list(set(words).difference(self.known))
         if new:
-            if len(self) + len(new) > self.limit and len(self) > 0:
-                self.clear()
+            if self.known and len(self.known) + len(new) > self.limit:
+                self.known.clear()
                 new = list(set(words))
-            self.update(zip(new, self.compute(new), strict=True))
-        return map(self.__getitem__, words)
+            self.known.update(zip(new, self.compute(new), strict=True))
+        return map(self.known.__getitem__, words)
+
+    def by_text(self, texts: Iterable[list], at_once: int = 100) -> Iterator[Iterator]:
+        """The results of each text's words; the new words of several texts are computed together."""
+        for some in batched(texts, at_once):
+            self.results([w for words in some for w in words])
+            yield from (map(self.known.__getitem__, words) for words in some)
 
 
 def utf8_texts(column: pa.Array) -> list[bytes]:

@@ -97,7 +97,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     every = docs.select(F.col(id_col).cast("bigint"), F.col(text_col)).mapInArrow(
         _sketches, "id bigint, n_shingles bigint, print binary, sketch binary, bands array<bigint>"
     ).checkpoint()
-    classes = every.where("n_shingles > 0").groupBy("print").agg(F.min("id").alias("class"))
+    classes = every.where("n_shingles > 0").groupBy("print").agg(F.min("id").alias("class")).checkpoint()
     first = every.join(classes.select(F.col("class").alias("id")), "id", "left_semi")
 
     def alike(group: pd.DataFrame) -> pd.DataFrame:
@@ -107,7 +107,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             equal += column[:, None] == column[None, :]
         return _links(group["id"].to_numpy(), equal >= (percent / 100 - SLACK) * sketches.shape[1])
 
-    buckets = first.select("id", F.explode("bands").alias("band"))
+    # Near copies share many bands; of the buckets with the same members, one is enough.
+    banded = first.select("id", F.explode("bands").alias("band"))
+    members = banded.groupBy("band").agg(F.count("*").alias("n"), F.expr("bit_xor(xxhash64(id))").alias("set")).where("n > 1")
+    buckets = banded.join(members.groupBy("n", "set").agg(F.min("band").alias("band")).select("band").checkpoint(), "band", "left_semi")
     met = block_pairs(buckets, ["band"], "id", F.lit(1), 1000).join(first.select("id", "sketch"), "id")
     candidates = met.groupBy("band", "_left", "_right").applyInPandas(alike, "src bigint, dst bigint").distinct().checkpoint()
     ends = candidates.select(F.explode(F.array("src", "dst")).alias("id")).distinct()

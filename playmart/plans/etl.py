@@ -83,12 +83,12 @@ def load_staging(
         numbered = assign_identity(loaded, identity_order(), "songplay_id")
         store.write(LOADED_LINES, numbered.select("log_file", "line_no", "songplay_id"), "songplay_id",
                     None, run_id)
-        _write_spec(store, schemas.STAGING_EVENTS, numbered, run_id)
         store.write(LOG_QUARANTINE, log_quarantine(parsed), "log_file", None, run_id)
+        _write_spec(store, schemas.STAGING_EVENTS, numbered, run_id)  # last: a resumed run takes it as the sign that all three are there
     if "staging_songs" not in skip:
         songs, song_q = load_staging_songs(song_docs)
-        _write_spec(store, schemas.STAGING_SONGS, songs, run_id, check=False)
         store.write(SONG_QUARANTINE, song_q, "song_file", None, run_id)
+        _write_spec(store, schemas.STAGING_SONGS, songs, run_id, check=False)
     latest = store.latest()
     for table, quarantine in (("staging_events", LOG_QUARANTINE), ("staging_songs", SONG_QUARANTINE)):
         summary.append((table, latest[table]["row_count"], latest[quarantine]["row_count"]))
@@ -155,13 +155,20 @@ def run_etl(
 def merge_new_log_files(store: TableStore, new_lines: DataFrame, jsonpaths: DataFrame, song_docs: DataFrame | None = None) -> DataFrame:
     """Merge newly landed log lines (and optionally song files) into an existing star.
 
-    Lines whose (log_file, line_no) were loaded before are skipped. New events
+    All tables are published in one commit, so a merge that stops half way
+    leaves the star as it was and can simply be run again. Lines whose
+    (log_file, line_no) were loaded or rejected before are skipped. New events
     are numbered after the largest existing songplay_id, in the same order a
     full load uses. Returns (table_name, row_count) of every merged table.
     """
+    with store.published_together():
+        return _merge(store, new_lines, jsonpaths, song_docs)
+
+
+def _merge(store: TableStore, new_lines: DataFrame, jsonpaths: DataFrame, song_docs: DataFrame | None) -> DataFrame:
     run_id = uuid.uuid4().hex
     fields = read_path_list(jsonpaths)
-    loaded_before = store.read(LOADED_LINES).select("log_file", "line_no")
+    loaded_before = store.read(LOADED_LINES).select("log_file", "line_no").unionByName(store.read(LOG_QUARANTINE).select("log_file", "line_no"))
     fresh = new_lines.join(loaded_before, ["log_file", "line_no"], "left_anti")
     parsed = parse_log_lines(fresh, fields)
     new_rows = parsed.where(F.col("_reason").isNull()).drop("_reason", "_field")
@@ -180,7 +187,8 @@ def merge_new_log_files(store: TableStore, new_lines: DataFrame, jsonpaths: Data
         old_songs = store.read("staging_songs")
         added = songs.exceptAll(old_songs)
         _write_spec(store, schemas.STAGING_SONGS, added, run_id, check=False, mode="append")
-        store.write(SONG_QUARANTINE, song_q, "song_file", None, run_id)
+        rejected_before = store.read(SONG_QUARANTINE).select("song_file")
+        store.write(SONG_QUARANTINE, song_q.join(rejected_before, "song_file", "left_anti"), "song_file", None, run_id, mode="append")
     catalog = store.read("staging_songs")
 
     # New songs and artists: only keys the dimensions do not hold yet.

@@ -19,8 +19,10 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -48,6 +50,7 @@ class TableStore:
         self.database = database or "playmart_" + uuid.uuid5(uuid.NAMESPACE_URL, self.root).hex[:12]
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
         self._log: list[dict] | None = None
+        self._held: list[tuple] | None = None
 
     # Commit log -------------------------------------------------------------
 
@@ -59,8 +62,10 @@ class TableStore:
         """Every commit so far (empty when nothing was written)."""
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commit_path)
-        except Exception:  # no commit file yet
-            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], COMMIT_SCHEMA)  # nothing was committed yet
 
     def _commit_log(self) -> list[dict]:
         """The commit log, read once per store and kept current by this store's writes.
@@ -103,14 +108,20 @@ class TableStore:
         return f"`{self.database}`.`{table}__{version.replace('-', '_')}`"
 
     def read(self, table: str) -> DataFrame:
-        """The committed contents of ``table``; raises ``KeyError`` if never committed."""
+        """The committed contents of ``table``; raises ``KeyError`` if never committed.
+
+        A table with appended versions is read in one plain Parquet scan: a
+        union of bucketed scans would claim to be partitioned by the layout
+        key although a key can stand in several versions.
+        """
         commit = self.latest().get(table)
         if commit is None:
             raise KeyError(f"table {table!r} has no committed version under {self.root}")
-        df = self._register(commit)
-        for extra in self.appends_since(table, commit["committed_at"]):
-            df = df.unionByName(self._register(extra))
-        return df
+        current = self._register(commit)
+        appended = self.appends_since(table, commit["committed_at"])
+        if not appended:
+            return current
+        return self.spark.read.schema(current.schema).parquet(commit["path"], *[c["path"] for c in appended])
 
     def has(self, table: str) -> bool:
         return table in self.latest()
@@ -124,10 +135,7 @@ class TableStore:
         """
         existed = self.has(table)
         if existed:
-            entry = (table, "", "", "", 0, run_id, 0, time.time_ns(), "drop")
-            self.spark.createDataFrame([entry], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._commit_path)
-            if self._log is not None:
-                self._log.append(dict(zip(COMMIT_SCHEMA.fieldNames(), entry)))
+            self._commit((table, "", "", "", 0, run_id, 0, time.time_ns(), "drop"))
         return existed
 
     def _register(self, commit: dict) -> DataFrame:
@@ -178,8 +186,33 @@ class TableStore:
         )
         written = self.spark.table(name)
         count = check(written) if check is not None else written.count()
-        entry = (table, version, path, layout_key, buckets, run_id, int(count), time.time_ns(), mode)
-        self.spark.createDataFrame([entry], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._commit_path)
-        if self._log is not None:
-            self._log.append(dict(zip(COMMIT_SCHEMA.fieldNames(), entry)))
+        self._commit((table, version, path, layout_key, buckets, run_id, int(count), time.time_ns(), mode))
         return int(count)
+
+    def _commit(self, entry: tuple) -> None:
+        log = self._commit_log()
+        if self._held is None:
+            self._publish([entry])
+        else:
+            self._held.append(entry)
+        log.append(dict(zip(COMMIT_SCHEMA.fieldNames(), entry)))
+
+    def _publish(self, entries: list[tuple]) -> None:
+        self.spark.createDataFrame(entries, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._commit_path)
+
+    @contextmanager
+    def published_together(self) -> Iterator[None]:
+        """Publish the writes of the ``with`` block in one commit file at its end, or none of them.
+
+        Inside the block this store already reads what it wrote.
+        """
+        self._commit_log()
+        self._held = []
+        try:
+            yield
+            self._publish(self._held)
+        except BaseException:
+            self.refresh()
+            raise
+        finally:
+            self._held = None

@@ -185,3 +185,25 @@ def test_insert_by_column_list(spark):
     tables.insert_by_columns(store, schemas.ARTISTS, ["name", "artist_id", "latitude"], rows)
     got = store.read("artists").collect()
     assert [(r.artist_id, r.name, r.location, r.latitude) for r in got] == [("AR1", "North", None, "59.91000")]
+
+
+def test_grouping_and_stopping_a_store_with_appends(spark):
+    from playmart.config import fresh_run_dir
+    from playmart.sources.table_store import TableStore
+
+    store = TableStore(spark, fresh_run_dir(spark, "store"))
+    rows = spark.range(10).withColumnRenamed("id", "k")
+    store.write("t", rows, "k", 4)
+    store.write("t", rows, "k", 4, mode="append")
+    store.write("t", rows, "k", 4, mode="append")
+    assert store.read("t").groupBy("k").count().collect() and store.read("t").groupBy("k").count().count() == 10
+    assert store.read("t").distinct().count() == 10
+    try:
+        with store.published_together():
+            store.write("t", rows, "k", 4, mode="append")
+            store.write("u", rows, "k", 4)
+            assert store.read("u").count() == 10
+            raise RuntimeError("stopped half way")
+    except RuntimeError:
+        pass
+    assert store.read("t").count() == 30 and not store.has("u")

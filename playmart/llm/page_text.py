@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.config import shared_dir
 from playmart.llm.workers import utf8_texts
 
 MARKUP = re.compile(
@@ -108,10 +109,11 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def host_templates(pages: DataFrame) -> DataFrame:
     """``(host, article, fixed)`` from rows ``(host, page, html)``: the article's element path and the frame's own texts in it."""
+    shared_dir(pages.sparkSession)
     tokens = pages.mapInArrow(_tokens, "host string, page bigint, path string, text string, n int, chars bigint")
     vectors = tokens.groupBy("host", "path", "text").agg(
         F.count("*").alias("pages"), F.sum("n").alias("n"), F.sum("chars").alias("chars"), F.expr("bit_xor(xxhash64(page, n))").alias("vector")
-    )
+    ).checkpoint()
     whole = vectors.where("path = '' and text is null").select("host", F.col("pages").alias("all_pages"), F.col("chars").alias("all_chars"))
     frame = vectors.where("n = pages").join(whole, "host").where("2 * pages > all_pages")
     holds_prose = F.col("text").isNull() & (F.col("chars") >= 0.98 * F.col("all_chars"))

@@ -55,6 +55,11 @@ def artist_catalog_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return listening.artist_catalog_summary(star.songs_rows(cat), star.artists_rows(cat))
 
 
+def artist_payout_shares_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    distinct_events = audits.dedupe_event_log(inputs.event_log(spark, source_dir))
+    return listening.artist_payout_shares_monthly(inputs.fact(spark, source_dir), distinct_events)
+
+
 def artist_rolling_7day_plays(spark: SparkSession, source_dir: str) -> DataFrame:
     return listening.artist_rolling_7day_plays(inputs.fact(spark, source_dir))
 

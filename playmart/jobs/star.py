@@ -1,8 +1,9 @@
 """Jobs that build the star's tables or read them, one per question.
 
 Each takes ``(spark, source_dir)``, reads the staged inputs of that folder and
-returns a lazy DataFrame. Builders that carry a required-column check run it
-(one aggregate) before returning, and raise ``ConstraintError`` on failure.
+returns a DataFrame. The ``fact_*`` and ``dim_*`` builders write their table,
+checked before it is published, and return the written rows; they raise
+``ConstraintError`` when a required column would be null.
 """
 
 from __future__ import annotations
@@ -13,12 +14,25 @@ from playmart.jobs import inputs
 from playmart.plans import audits, listening, star
 
 TOP_SONGS_SQL = """
-SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, f.song_id) AS INT) AS rank,
-       f.song_id, first(s.title) AS title, count(*) AS plays
-FROM songplays f LEFT JOIN songs s ON f.song_id = s.song_id
-GROUP BY f.song_id
-ORDER BY plays DESC, f.song_id
-LIMIT 10
+SELECT CAST(row_number() OVER (ORDER BY plays DESC, song_id) AS INT) AS rank, song_id, title, plays
+FROM (
+    SELECT f.song_id, first(s.title) AS title, count(*) AS plays
+    FROM songplays f LEFT JOIN songs s ON f.song_id = s.song_id
+    GROUP BY f.song_id
+    ORDER BY plays DESC, f.song_id
+    LIMIT 10
+)
+"""
+
+GROUP_FAVOURITES_SQL = """
+SELECT s.song_id, s.title, a.name AS artist, COUNT(*) AS plays, COUNT(DISTINCT p.user_id) AS listeners
+FROM songplays p
+JOIN songs s ON s.song_id = p.song_id
+JOIN artists a ON a.artist_id = p.artist_id
+JOIN users u ON u.user_id = p.user_id
+JOIN time t ON t.start_time = p.start_time
+WHERE u.gender = :gender AND t.weekday = :weekday AND t.start_time >= :since
+GROUP BY s.song_id, s.title, a.name
 """
 
 
@@ -55,7 +69,7 @@ def dim_artists(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_time(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star.dim_time(inputs.fact(spark, source_dir))
+    return star.dim_time(fact_songplays(spark, source_dir))
 
 
 def top_songs(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -63,11 +77,21 @@ def top_songs(spark: SparkSession, source_dir: str) -> DataFrame:
     return listening.top_songs(inputs.fact(spark, source_dir), star.songs_rows(catalog))
 
 
-def star_sql(spark: SparkSession, source_dir: str, sql: str = TOP_SONGS_SQL) -> DataFrame:
-    """Register the star as temporary views and run an analyst's SQL over them."""
+def star_sql(spark: SparkSession, source_dir: str, sql: str = TOP_SONGS_SQL, args: dict[str, object] | None = None) -> DataFrame:
+    """Register the star as temporary views and run an analyst's SQL over them.
+
+    ``args`` gives the values of the text's named parameters (``:name``); they
+    are only ever values. The views ``songplays``, ``users``, ``songs``,
+    ``artists`` and ``time`` replace temporary views of these names.
+    """
     for name, df in inputs.star_tables(spark, source_dir).items():
         df.createOrReplaceTempView(name)
-    return spark.sql(sql)
+    return spark.sql(sql, args)
+
+
+def group_favourites(spark: SparkSession, source_dir: str, gender: str = "F", weekday: int = 6, since: str = "2020-12-01 00:00:00") -> DataFrame:
+    """Which songs one group of users plays on one weekday (0 = Sunday), from the zoneless time ``since`` on."""
+    return star_sql(spark, source_dir, GROUP_FAVOURITES_SQL, {"gender": gender, "weekday": weekday, "since": since})
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:

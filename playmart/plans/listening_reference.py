@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB dialect) for the listening reports; see ``star_reference``."""
 
+from playmart.plans.audits_reference import DEDUPE_EVENT_LOG_SQL
 from playmart.plans.star_reference import FACT_CTE
 
 TOP_ARTISTS_SQL = FACT_CTE + """
@@ -135,3 +136,20 @@ SELECT d.day, d.plays, coalesce(f.discoveries, 0) AS discoveries, coalesce(f.dis
        coalesce(f.discoveries, 0) / d.plays AS discovery_share
 FROM daily d LEFT JOIN found f ON d.day = f.day
 """
+
+ARTIST_PAYOUT_SHARES_MONTHLY_SQL = FACT_CTE + f""",
+paid AS (
+    SELECT CAST(date_trunc('month', start_time) AS DATE) AS month, user_id, artist_id FROM fact
+    WHERE level = 'paid' AND start_time IS NOT NULL AND user_id IS NOT NULL AND artist_id IS NOT NULL
+      AND songplay_id IN (SELECT songplay_id FROM ({DEDUPE_EVENT_LOG_SQL}))
+),
+parts AS (
+    SELECT month, user_id, artist_id, count(*) / sum(count(*)) OVER (PARTITION BY month, user_id) AS part
+    FROM paid GROUP BY month, user_id, artist_id
+)
+SELECT p.month, p.artist_id, count(*) AS plays,
+       count(*) / (SELECT count(*) FROM paid m WHERE m.month = p.month) AS pro_rata_share,
+       (SELECT sum(part) FROM parts a WHERE a.month = p.month AND a.artist_id = p.artist_id)
+           / (SELECT count(DISTINCT user_id) FROM paid m WHERE m.month = p.month) AS user_centric_share
+FROM paid p GROUP BY p.month, p.artist_id
+"""

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart import schemas
-from playmart.config import shared_dir
+from playmart.config import fresh_run_dir
 from playmart.functions.columns import ascending_key, descending_numeric_key, order_key
 from playmart.functions.numeric import decimal_text, quantize, truncate_whole
 from playmart.functions.time import calendar_parts, epoch_ms_to_timestamp
 from playmart.operators.keys import first_by_key
 from playmart.operators.quality import enforce
+from playmart.sources.table_store import TableStore
 
 PLAY_PAGE = "NextSong"
 
@@ -111,21 +112,24 @@ def fact_rows(events: DataFrame, catalog: DataFrame, **options) -> DataFrame:
     return matched_plays(events, catalog, **options)
 
 
-def checked(df: DataFrame, spec: schemas.TableSpec, key: str | None = None) -> DataFrame:
-    """Compute ``df`` once into a reliable checkpoint, check its required columns, and return it.
+def written(df: DataFrame, spec: schemas.TableSpec, store: TableStore | None = None) -> DataFrame:
+    """Write ``df`` as the table of ``spec`` and return the written rows.
 
-    The check and the caller then read the same materialized rows instead of
-    running the plan (for the fact, the play-to-catalog join) twice.
+    The required columns are checked before the table is published, so a
+    failed check leaves its earlier contents. Without a ``store`` the table
+    goes to a new one below the session's shared folder.
     """
-    shared_dir(df.sparkSession)
-    pinned = df.checkpoint(eager=True)
-    enforce(pinned, spec.name, key, spec.required)
-    return pinned
+    store = store or TableStore(df.sparkSession, fresh_run_dir(df.sparkSession, spec.name))
+    store.write(
+        spec.name, df.select(*spec.columns), spec.layout_key, spec.buckets,
+        check=lambda rows: enforce(rows, spec.name, None, spec.required),
+    )
+    return store.read(spec.name).select(*spec.columns)
 
 
-def fact_songplays(events: DataFrame, catalog: DataFrame, **options) -> DataFrame:
-    """The songplays fact; fails, with null counts per column, if a required column would be null."""
-    return checked(fact_rows(events, catalog, **options), schemas.SONGPLAYS)
+def fact_songplays(events: DataFrame, catalog: DataFrame, store: TableStore | None = None, **options) -> DataFrame:
+    """Write the songplays fact; fails, with null counts per column, if a required column would be null."""
+    return written(fact_rows(events, catalog, **options), schemas.SONGPLAYS, store)
 
 
 def users_rows(events: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -175,20 +179,20 @@ def time_rows(songplays: DataFrame) -> DataFrame:
     return songplays.select("start_time").distinct().select(*calendar_parts("start_time"))
 
 
-def dim_users(events: DataFrame) -> DataFrame:
-    return checked(users_rows(events), schemas.USERS)
+def dim_users(events: DataFrame, store: TableStore | None = None) -> DataFrame:
+    return written(users_rows(events), schemas.USERS, store)
 
 
-def dim_songs(catalog: DataFrame) -> DataFrame:
-    return checked(songs_rows(catalog), schemas.SONGS)
+def dim_songs(catalog: DataFrame, store: TableStore | None = None) -> DataFrame:
+    return written(songs_rows(catalog), schemas.SONGS, store)
 
 
-def dim_artists(catalog: DataFrame) -> DataFrame:
-    return checked(artists_rows(catalog), schemas.ARTISTS)
+def dim_artists(catalog: DataFrame, store: TableStore | None = None) -> DataFrame:
+    return written(artists_rows(catalog), schemas.ARTISTS, store)
 
 
-def dim_time(songplays: DataFrame) -> DataFrame:
-    return time_rows(songplays)
+def dim_time(songplays: DataFrame, store: TableStore | None = None) -> DataFrame:
+    return written(time_rows(songplays), schemas.TIME, store)
 
 
 def star_rows(events: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:

@@ -164,3 +164,10 @@ UNION ALL
 SELECT 'songs', 'artist_id', 'artists', count(*), count(*) FILTER (WHERE s.artist_id IS NULL OR a.artist_id IS NULL)
     FROM songs_dim s LEFT JOIN artists_dim a ON s.artist_id = a.artist_id
 """
+
+GROUP_FAVOURITES_SQL = FACT_CTE + """
+SELECT s.song_id, s.title, a.name AS artist, count(*) AS plays, count(DISTINCT p.user_id) AS listeners
+FROM fact p JOIN songs_dim s USING (song_id) JOIN artists_dim a ON a.artist_id = p.artist_id JOIN users_dim u ON u.user_id = p.user_id
+WHERE u.gender = 'F' AND dayofweek(p.start_time) = 6 AND p.start_time >= TIMESTAMP '2020-12-01 00:00:00'
+GROUP BY s.song_id, s.title, a.name
+"""

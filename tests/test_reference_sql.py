@@ -27,6 +27,7 @@ CASES = {
     "dim_time": (star_jobs.dim_time, st.DIM_TIME_SQL),
     "top_songs": (star_jobs.top_songs, st.TOP_SONGS_SQL),
     "star_sql": (star_jobs.star_sql, st.TOP_SONGS_SQL),
+    "group_favourites": (star_jobs.group_favourites, st.GROUP_FAVOURITES_SQL),
     "check_not_null": (star_jobs.check_not_null, st.CHECK_NOT_NULL_SQL),
     "check_primary_keys": (star_jobs.check_primary_keys, st.CHECK_PRIMARY_KEYS_SQL),
     "star_orphan_keys": (star_jobs.star_orphan_keys, st.STAR_ORPHAN_KEYS_SQL),
@@ -39,6 +40,7 @@ CASES = {
     "song_first_play": (reports.song_first_play, lis.SONG_FIRST_PLAY_SQL),
     "artist_geo_plays": (reports.artist_geo_plays, lis.ARTIST_GEO_PLAYS_SQL),
     "artist_catalog_summary": (reports.artist_catalog_summary, lis.ARTIST_CATALOG_SUMMARY_SQL),
+    "artist_payout_shares_monthly": (reports.artist_payout_shares_monthly, lis.ARTIST_PAYOUT_SHARES_MONTHLY_SQL),
     "artist_rolling_7day_plays": (reports.artist_rolling_7day_plays, lis.ARTIST_ROLLING_7DAY_PLAYS_SQL),
     "trending_songs_weekly": (reports.trending_songs_weekly, lis.TRENDING_SONGS_WEEKLY_SQL),
     "song_transitions": (reports.song_transitions, lis.SONG_TRANSITIONS_SQL),
@@ -81,7 +83,7 @@ CASES = {
 # Builders that refuse input breaking their required columns; the copy of the
 # tables with nulls and repeats does break them, which another test covers.
 CHECKED_BUILDERS = {
-    "fact_songplays", "fact_songplays_all_matches", "fact_songplays_whole_seconds", "dim_users", "dim_songs",
+    "fact_songplays", "fact_songplays_all_matches", "fact_songplays_whole_seconds", "dim_users", "dim_songs", "dim_time",
 }
 
 

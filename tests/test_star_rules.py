@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from playmart import schemas
 from playmart.operators.quality import ConstraintError
 from playmart.plans import star
+from playmart.sources.table_store import TableStore
 
 CATALOG = [
     # song_id, title, duration, year, artist_id, artist_name, location, latitude, longitude
@@ -106,6 +107,17 @@ def test_time_has_one_row_per_instant(spark, catalog):
     assert star.dim_time(fact).count() == 2
 
 
+def test_star_tables_are_written_and_survive_a_failed_check(spark, catalog, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    fact = star.fact_songplays(_events(spark), catalog, store)
+    star.dim_time(fact, store)
+    assert store.read("time").count() == 2
+    without_user = [(0, "NextSong", None, "free", "Dawn", "North", "200.25", 1546300799999)]
+    with pytest.raises(ConstraintError):
+        star.fact_songplays(_events(spark, without_user), catalog, store)
+    assert store.read("songplays").count() == 3
+
+
 CALENDAR = [
     (1546300799999, dt.datetime(2018, 12, 31, 23, 59, 59, 999000), 23, 31, 1, 12, 2018, 1),
     (1582977600000, dt.datetime(2020, 2, 29, 12, 0, 0), 12, 29, 9, 2, 2020, 6),

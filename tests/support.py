@@ -1,4 +1,4 @@
-"""Comparison of Spark results with reference SQL run by DuckDB over the same tables."""
+"""The test-data folders, and comparison of Spark results with reference SQL run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -12,6 +12,10 @@ import duckdb
 INPUT_TABLES = ("event_log", "song_catalog", "log_lines", "song_docs", "log_jsonpaths")
 
 
+def data_dir(name: str) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for t in INPUT_TABLES:

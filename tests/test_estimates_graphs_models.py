@@ -118,7 +118,7 @@ def test_upgrade_scores_only_held_out_free_starters(spark, sf001):
 
 
 def test_recommendations_are_new_songs_and_beat_popularity(spark):
-    from conftest import data_dir
+    from support import data_dir
 
     source = data_dir("sf0.1")
     fact = inputs.fact(spark, source)

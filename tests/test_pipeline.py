@@ -9,13 +9,12 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
 from playmart import schemas
 from playmart.operators.quality import ConstraintError, enforce
 from playmart.plans import etl, star
 from playmart.sources.table_store import TableStore
 from playmart.plans import star_reference as st
-from support import duckdb_rows, normalized
+from support import data_dir, duckdb_rows, normalized
 
 
 def _store(spark):

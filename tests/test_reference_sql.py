@@ -6,7 +6,6 @@ import os
 
 import pytest
 
-from conftest import data_dir
 from playmart.jobs import pipeline, reports
 from playmart.jobs import star as star_jobs
 from playmart.plans import activity_reference as act
@@ -14,7 +13,7 @@ from playmart.plans import audits_reference as aud
 from playmart.plans import listening_reference as lis
 from playmart.plans import sequences_reference as seq
 from playmart.plans import star_reference as st
-from support import assert_same_rows
+from support import assert_same_rows, data_dir
 
 CASES = {
     "fact_songplays": (star_jobs.fact_songplays, st.FACT_SONGPLAYS_SQL),

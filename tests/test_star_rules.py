@@ -148,7 +148,7 @@ def test_fact_fails_on_null_user_before_returning(spark, catalog):
 
 
 def test_builders_fail_on_the_odd_copy(spark):
-    from conftest import data_dir
+    from support import data_dir
     from playmart.jobs import inputs
 
     odd = data_dir("odd")

@@ -100,19 +100,31 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = every.where("n_shingles > 0").groupBy("print").agg(F.min("id").alias("class")).checkpoint()
     first = every.join(classes.select(F.col("class").alias("id")), "id", "left_semi")
 
-    def alike(group: pd.DataFrame) -> pd.DataFrame:
-        sketches = np.frombuffer(b"".join(group["sketch"]), np.uint8).reshape(len(group), -1)
-        equal = np.zeros((len(group), len(group)), np.uint8)
-        for column in sketches.T:
-            equal += column[:, None] == column[None, :]
-        return _links(group["id"].to_numpy(), equal >= (percent / 100 - SLACK) * sketches.shape[1])
+    def alike(group: pa.Table) -> pa.Table:
+        """Walk from member to member over similar sketches, so copies that are reached are not compared again."""
+        order = np.argsort(group["id"].to_numpy())
+        ids, sketches = group["id"].to_numpy()[order], np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint8).reshape(len(order), -1)[order]
+        enough = (percent / 100 - SLACK) * COORDINATES
+        rest, roots = np.arange(len(ids)), np.arange(len(ids))
+        others = sketches
+        while len(rest):
+            root, rest, others = rest[0], rest[1:], others[1:]
+            reached = [root]
+            while reached and len(rest):
+                near = np.count_nonzero(others == sketches[reached.pop()], axis=1) >= enough
+                if near.any():
+                    reached += rest[near].tolist()
+                    roots[rest[near]] = root
+                    rest, others = rest[~near], others[~near]
+        linked = roots != np.arange(len(ids))
+        return pa.table({"src": ids[linked], "dst": ids[roots[linked]]})
 
     # Near copies share many bands; of the buckets with the same members, one is enough.
     banded = first.select("id", F.explode("bands").alias("band"))
     members = banded.groupBy("band").agg(F.count("*").alias("n"), F.expr("bit_xor(xxhash64(id))").alias("set")).where("n > 1")
     buckets = banded.join(members.groupBy("n", "set").agg(F.min("band").alias("band")).select("band").checkpoint(), "band", "left_semi")
     met = block_pairs(buckets, ["band"], "id", F.lit(1), 1000).join(first.select("id", "sketch"), "id")
-    candidates = met.groupBy("band", "_left", "_right").applyInPandas(alike, "src bigint, dst bigint").distinct().checkpoint()
+    candidates = met.groupBy("band", "_left", "_right").applyInArrow(alike, "src bigint, dst bigint").distinct().checkpoint()
     ends = candidates.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     clusters = connected_components(ends, candidates).withColumnRenamed("component", "cluster")
 

@@ -1,19 +1,16 @@
 """Near-duplicate vectors by iterative quantisation.
 
-A rotation learned on a bounded sample turns vectors into balanced 64-bit
-codes, in which close vectors differ in few bits. The codes are cut into
-eight substrings, and every table indexes all vectors by a few of them, so
-codes that differ in a handful of bits meet in some table. There each code is
-compared with the bucket's first and last member only, which is enough to join
-groups of close vectors into clusters. Within a cluster all original vectors
-are compared by cosine, in blocks of bounded size.
+Rotations learned on a bounded sample turn vectors into balanced bits, in which
+close vectors seldom differ. Every table indexes all vectors by 16 bits of its
+own, so the chance that two close vectors meet in some table is the same for
+any number of vectors. All members of a bucket are compared by a longer code,
+in blocks of bounded size, which joins close vectors into clusters. Within a
+cluster all original vectors are compared by cosine, in blocks as well.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -26,7 +23,9 @@ from playmart.llm.blocks import block_pairs, smallest_linked
 from playmart.operators.graph import connected_components
 
 BITS = 64
-PARTS = 8
+ROTATIONS = 6
+TABLES = ROTATIONS * BITS // 16
+COMPARED = 2 * BITS  # bits of the code that bucket members are compared by
 
 
 def learn_codes(sample: np.ndarray, iterations: int = 50, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
@@ -42,6 +41,28 @@ def learn_codes(sample: np.ndarray, iterations: int = 50, seed: int = 7) -> tupl
     return mean, axes @ turn
 
 
+def near_in_buckets(buckets: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows that join all rows of a bucket with similar codes, for rows sorted by bucket.
+
+    Pairs of rows that earlier pairs join already are left out, so many similar codes do not give all their pairs.
+    """
+    rows = np.arange(len(buckets))
+    after = np.searchsorted(buckets, buckets, side="right") - rows - 1
+    roots, pairs = rows.copy(), [np.empty((2, 0), np.int64)]
+    at, step = rows[after > 0], 1
+    while len(at):
+        near = at[np.bitwise_count(codes[at] ^ codes[at + step]).sum(axis=1) <= COMPARED // 5]
+        near = near[roots[near] != roots[near + step]]
+        if len(near):
+            pairs.append(np.stack([near, near + step]))
+            roots[near + step] = roots[near]
+            roots = roots[roots]
+        step += 1
+        at = at[after[at] >= step]
+    left, right = np.concatenate(pairs, axis=1)
+    return left, right
+
+
 def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", cosine: float = 0.95, sample: int = 10_000) -> DataFrame:
     """Link vectors with a cosine of at least ``cosine``, in double precision.
 
@@ -63,28 +84,39 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     picked = np.array([r["v"] for r in classes.orderBy(F.xxhash64("class"), "class").limit(sample).select("v").collect()])
     if not total:
         return rows.select(F.col("id").alias(id_col), F.lit(0).cast("bigint").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    mean, projection = learn_codes(_unit(picked))
-    used = min(PARTS, max(2, math.ceil(math.log2(total) / PARTS)))
-    tables = np.array(list(combinations(range(PARTS), used)))
+    sampled = _unit(picked)
+    learned = [learn_codes(sampled, seed=seed) for seed in range(ROTATIONS)]
+    mean, projection = learned[0][0], np.concatenate([turned for _, turned in learned], axis=1)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 unit = _unit(batch.column(1).flatten().to_numpy().reshape(batch.num_rows, -1))
-                parts = np.packbits((unit - mean) @ projection >= 0, axis=1)
-                keys = np.zeros((len(parts), len(tables)), np.int64)
-                for k in range(used):
-                    keys = keys << 8 | parts[:, tables[:, k]]
-                codes = pa.array(np.ascontiguousarray(parts).view(np.int64)[:, 0])
-                keys = pa.FixedSizeListArray.from_arrays(pa.array(keys.ravel()), len(tables)).cast(pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([batch.column(0), codes, keys], ["id", "code", "keys"])
-
-    coded = classes.select("class", "v").mapInArrow(encode, "id bigint, code bigint, keys array<bigint>").checkpoint()
-    indexed = coded.select("id", "code", F.posexplode("keys").alias("part", "key"))
-    ends = indexed.groupBy("part", "key").agg(F.min(F.struct("id", "code")).alias("low"), F.max(F.struct("id", "code")).alias("high")).where("low.id < high.id")
-    met = indexed.join(ends, ["part", "key"]).select("id", "code", F.explode(F.array("low", "high")).alias("end"))
-    near = F.bit_count(F.col("code").bitwiseXOR(F.col("end.code"))) <= BITS // 5
-    candidates = met.where((F.col("id") != F.col("end.id")) & near).select(F.col("id").alias("src"), F.col("end.id").alias("dst")).distinct().checkpoint()
+                bits = np.packbits((unit - mean) @ projection >= 0, axis=1)
+                keys = bits.view(np.uint16).astype(np.int64) | np.arange(TABLES) << 16
+                keys = pa.FixedSizeListArray.from_arrays(pa.array(keys.ravel()), TABLES).cast(pa.list_(pa.int64()))
+                codes = np.ascontiguousarray(bits[:, : COMPARED // 8]).view(np.int64)
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes[:, 0]), pa.array(codes[:, 1]), keys], ["id", "code", "more", "keys"])
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Links inside the buckets of a sorted partition. The last bucket of a batch may go on in the next one."""
+        held = np.empty((4, 0), np.int64)
+
+        def links(rows: np.ndarray) -> pa.RecordBatch:
+            left, right = near_in_buckets(rows[0], rows[2:].T.view(np.uint64))
+            return pa.RecordBatch.from_arrays([pa.array(rows[1][left]), pa.array(rows[1][right])], ["src", "dst"])
+
+        for batch in batches:
+            held = np.concatenate([held, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
+            last = np.searchsorted(held[0], held[0, -1:]).sum()
+            yield links(held[:, :last])
+            held = held[:, last:]
+        yield links(held)
+
+    coded = classes.select("class", "v").mapInArrow(encode, "id bigint, code bigint, more bigint, keys array<bigint>").checkpoint()
+    dealt = block_pairs(coded.select("id", "code", "more", F.explode("keys").alias("key")), ["key"], "id", F.lit(1), 1000)
+    buckets = dealt.select(F.xxhash64("key", "_left", "_right").alias("bucket"), "id", "code", "more").repartition("bucket").sortWithinPartitions("bucket")
+    candidates = buckets.mapInArrow(meet, "src bigint, dst bigint").distinct().checkpoint()
     clusters = connected_components(candidates.select(F.explode(F.array("src", "dst")).alias("id")).distinct(), candidates)
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:

@@ -98,7 +98,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         _sketches, "id bigint, n_shingles bigint, print binary, sketch binary, bands array<bigint>"
     ).checkpoint()
     classes = every.where("n_shingles > 0").groupBy("print").agg(F.min("id").alias("class")).checkpoint()
-    first = every.join(classes.select(F.col("class").alias("id")), "id", "left_semi")
+    first = every.join(classes.select(F.col("class").alias("id")), "id", "left_semi").dropDuplicates(["id"])
 
     def alike(group: pa.Table) -> pa.Table:
         """Walk from member to member over similar sketches, so copies that are reached are not compared again."""

@@ -10,13 +10,15 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.bpe import merge
 from playmart.llm.pretokens import Pretokens, byte_symbols
-from playmart.llm.workers import WordMemo, kept, utf8_texts
+from playmart.llm.workers import WordTable, kept, small_batches, split_words
 
 
 class WordCounter:
@@ -27,8 +29,7 @@ class WordCounter:
         self.suffix = model.get("end_of_word_suffix") or ""
         pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
         self.ranks = {(a, b): i for i, (a, b) in enumerate(pairs)}
-        known = WordMemo(lambda pieces: list(map(self.piece, pieces)), limit=300_000)
-        self.pretokens = Pretokens(model_json, lambda pieces: list(known.results(pieces)), len)
+        self.words = Pretokens(model_json, self.pieces, lambda ids: np.ones(len(ids), np.int32)).words
 
     def piece(self, piece: str) -> int:
         """Tokens of one pre-token: its byte symbols less its merges."""
@@ -37,8 +38,8 @@ class WordCounter:
         merges, _ = merge(symbols, lambda a, b: self.ranks.get((a, b)))
         return len(symbols) - merges
 
-    def words(self, words: list[bytes]) -> list[int]:
-        return list(map(sum, self.pretokens.words(words)))
+    def pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return np.fromiter(map(self.piece, pieces), np.int32, len(pieces)), np.ones(len(pieces), np.int64)
 
 
 def count_tokens(docs: DataFrame, model_json: str, id_col: str = "doc_id", text_col: str = "text", limit: int = 2048) -> DataFrame:
@@ -52,13 +53,12 @@ def count_tokens(docs: DataFrame, model_json: str, id_col: str = "doc_id", text_
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = kept(("token count", hash(model_json)), lambda: WordMemo(WordCounter(model_json).words))
-        for batch in batches:
-            texts = utf8_texts(batch.column(1))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(map(len, texts), pa.int64()), pa.array(map(sum, memo.by_text(t.split() for t in texts)), pa.int64())],
-                ["id", "n_bytes", "n_tokens"],
-            )
+        table = kept(("token count", hash(model_json)), lambda: WordTable(WordCounter(model_json).words))
+        for batch in small_batches(batches):
+            texts = batch.column(1).fill_null("")
+            counts, ends = table.by_text(split_words(texts))
+            tokens = np.diff(np.append(0, np.cumsum(counts, dtype=np.int64))[ends], prepend=0)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pc.binary_length(texts).cast(pa.int64()), pa.array(tokens)], ["id", "n_bytes", "n_tokens"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     counted = docs.select(F.col(id_col), F.col(text_col)).mapInArrow(count, f"id {kind}, n_bytes bigint, n_tokens bigint")

@@ -27,30 +27,23 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from playmart.llm.pretokens import Pretokens, byte_symbols
-from playmart.llm.workers import WordMemo, kept, utf8_texts
+from playmart.llm.workers import WordTable, kept, small_batches, split_words
 
 SHARD_SCHEMA = "shard string, first_doc bigint, n_docs bigint, n_tokens bigint"
 READ_SCHEMA = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
 
 
 class WordEncoder:
-    """Encodes words with the ``tokenizers`` library; repeated pre-tokens are encoded once."""
+    """Encodes words with the ``tokenizers`` library; pre-tokens that several words share are encoded once."""
 
     def __init__(self, model_json: str, dtype: str) -> None:
         self.model = Tokenizer(Tokenizer.from_str(model_json).model)
         self.dtype = dtype
-        known = WordMemo(self.pieces, limit=300_000)
-        self.pretokens = Pretokens(model_json, lambda pieces: list(known.results(pieces)), lambda ids: np.array(ids, dtype).tobytes())
+        self.words = Pretokens(model_json, self.pieces, lambda ids: np.array(ids, dtype)).words
 
-    def pieces(self, pieces: list[str]) -> list[bytes]:
+    def pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encoded = self.model.encode(list(map(byte_symbols, pieces)), is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoded.ids, self.dtype)
-        cuts = (np.searchsorted(np.array(encoded.word_ids), np.arange(1, len(pieces) + 1)) * ids.itemsize).tolist()
-        data = ids.tobytes()
-        return [data[a:b] for a, b in zip([0, *cuts], cuts)]
-
-    def words(self, words: list[bytes]) -> list[bytes]:
-        return list(map(b"".join, self.pretokens.words(words)))
+        return np.array(encoded.ids, self.dtype), np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(pieces))
 
 
 def _filesystem(uri: str) -> tuple[fs.FileSystem, str]:
@@ -78,30 +71,27 @@ def write_token_files(docs: DataFrame, model_json: str, folder: str, end_id: int
     """
     largest = max(Tokenizer.from_str(model_json).get_vocab_size(with_added_tokens=True) - 1, end_id)
     dtype = "<u2" if largest < 1 << 16 else "<u4"
-    end = np.array([end_id], dtype).tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = kept(("token ids", hash(model_json), dtype), lambda: WordMemo(WordEncoder(model_json, dtype).words))
+        table = kept(("token ids", hash(model_json), dtype), lambda: WordTable(WordEncoder(model_json, dtype).words))
         store, root = _filesystem(folder)
         shard = uuid.uuid4().hex
         doc_ids, ends, written = [], [], 0
         out = None
-        for batch in batches:
-            doc_ids += batch.column(0).to_pylist()
+        for batch in small_batches(batches):
+            doc_ids.append(batch.column(0).to_numpy())
             out = out or store.open_output_stream(f"{root}/{shard}.ids")
-            for results in memo.by_text(t.split() for t in utf8_texts(batch.column(1))):
-                data = b"".join(results)
-                out.write(data)
-                out.write(end)
-                written += (len(data) + len(end)) // len(end)
-                ends.append(written)
+            ids, text_ends = table.by_text(split_words(batch.column(1)))
+            out.write(np.insert(ids, text_ends, end_id).tobytes())
+            ends.append(written + text_ends + np.arange(1, len(text_ends) + 1))
+            written = int(ends[-1][-1])
         if out is None:
             return
         out.close()
         for suffix, values in (("docs", doc_ids), ("offsets", ends)):
             with store.open_output_stream(f"{root}/{shard}.{suffix}") as f:
-                f.write(np.array(values, "<i8").tobytes())
-        yield pa.RecordBatch.from_pylist([{"shard": f"{folder}/{shard}", "first_doc": doc_ids[0], "n_docs": len(doc_ids), "n_tokens": written}])
+                f.write(np.concatenate(values).astype("<i8").tobytes())
+        yield pa.RecordBatch.from_pylist([{"shard": f"{folder}/{shard}", "first_doc": int(doc_ids[0][0]), "n_docs": sum(map(len, doc_ids)), "n_tokens": written}])
 
     spark = docs.sparkSession
     store, root = _filesystem(folder)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def kept(key: object, make: Callable[[], object]) -> object:
@@ -21,32 +22,70 @@ def kept(key: object, make: Callable[[], object]) -> object:
     return store[key]
 
 
-class WordMemo:
-    """Results by word, emptied whenever they would outgrow ``limit`` entries.
+def gather(values: np.ndarray, sizes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of a flat array, put one after another, and the size of each.
 
-    ``compute`` takes a list of new words and returns their results in order.
+    ``sizes`` are those of all runs in ``values``; ``rows`` names the wanted ones.
     """
+    starts, wanted = np.cumsum(sizes) - sizes, sizes[rows]
+    parts = []
+    for i in range(0, len(rows), 1 << 20):
+        n, at = wanted[i : i + (1 << 20)], starts[rows[i : i + (1 << 20)]]
+        parts.append(values[np.arange(n.sum()) + np.repeat(at - np.cumsum(n) + n, n)])
+    return np.concatenate(parts) if parts else values[:0], wanted
 
-    def __init__(self, compute: Callable[[list], list], limit: int = 600_000) -> None:
+
+class WordTable:
+    """Values of words, worked out once for each different word and kept in flat arrays.
+
+    ``compute`` takes a list of different words and returns their values, one
+    word after another, and how many each has. When words and values would
+    outgrow ``limit`` bytes, only the words in use are kept.
+    """
+
+    def __init__(self, compute: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], limit: int = 40_000_000) -> None:
         self.compute = compute
         self.limit = limit
-        self.known: dict = {}
-
-    def results(self, words: list) -> Iterator:
-        """The results of ``words``, in order, computing those not known yet."""
-        new = list(set(words).difference(self.known))
-        if new:
-            if self.known and len(self.known) + len(new) > self.limit:
-                self.known.clear()
-                new = list(set(words))
-            self.known.update(zip(new, self.compute(new), strict=True))
-        return map(self.known.__getitem__, words)
-
-    def by_text(self, texts: Iterable[list], at_once: int = 100) -> Iterator[Iterator]:
-        """The results of each text's words; the new words of several texts are computed together."""
-        for some in batched(texts, at_once):
-            self.results([w for words in some for w in words])
-            yield from (map(self.known.__getitem__, words) for words in some)
+        self.words = pa.array([], pa.binary())
+        self.values, self.sizes = compute([])
+
+    def results(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The values of ``words``, one word after another, and how many each has."""
+        coded = words.dictionary_encode()
+        at = pc.index_in(coded.dictionary, value_set=self.words)
+        unknown = at.is_null()
+        at = at.fill_null(0).to_numpy().copy()
+        if pc.any(unknown).as_py():
+            missing = unknown.to_numpy(zero_copy_only=False)
+            if self.words.nbytes + self.values.nbytes + self.sizes.nbytes > self.limit:
+                used = at[~missing]
+                self.words = self.words.take(pa.array(used))
+                self.values, self.sizes = gather(self.values, self.sizes, used)
+                at[~missing] = np.arange(len(used))
+            new = coded.dictionary.filter(unknown)
+            at[missing] = len(self.words) + np.arange(len(new))
+            values, sizes = self.compute(new.to_pylist())
+            self.words = pa.concat_arrays([self.words, new])
+            self.values, self.sizes = np.concatenate([self.values, values]), np.concatenate([self.sizes, sizes])
+        return gather(self.values, self.sizes, at[coded.indices.to_numpy()])
+
+    def by_text(self, texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """The values of all words of all texts, and where each text's end."""
+        values, sizes = self.results(texts.flatten())
+        ends = np.cumsum(texts.value_lengths().to_numpy())
+        return values, np.append(0, np.cumsum(sizes))[ends]
+
+
+def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 2_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
+def split_words(column: pa.Array) -> pa.ListArray:
+    """The words of each text as UTF-8 bytes, parted by ASCII white space; null has none, and some words may be empty."""
+    return pc.ascii_split_whitespace(column.fill_null("")).cast(pa.list_(pa.binary()))
 
 
 def utf8_texts(column: pa.Array) -> list[bytes]:

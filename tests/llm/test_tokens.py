@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from playmart.llm.jobs import tokenizer_file
 from playmart.llm.pieces import PieceTable, encode_pieces
 from playmart.llm.token_count import count_tokens
 from playmart.llm.token_files import read_documents, write_token_files
+from playmart.llm.workers import WordTable
 
 TEXTS = [
     None, "", " ", "the", "it's 123 I'LL go", "a<|endoftext|>b <|startoftext|>", "İstanbul ẞ ΟΔΟΣ é ́a", "\x1c\x1d a\xa0c\x00",
@@ -86,4 +88,20 @@ def test_piece_table_on_random_texts():
         if not ids or "▁▁" in "▁" + text.replace(" ", "▁"):
             continue  # runs of spaces are cut before they come here
         assert ids == library.encode(text)
-        assert table.surface(ids)[1:].decode() == library.decode(ids)
+        assert table.decoded(np.array(ids), np.array([len(ids)])).to_pylist() == [library.decode(ids)]
+
+
+def test_word_table_forgets_words_out_of_use_and_keeps_results_right():
+    asked = []
+
+    def letters(words):
+        asked.extend(words)
+        return np.frombuffer(b"".join(words), np.uint8), np.array([len(w) for w in words], np.int64)
+
+    table = WordTable(letters, limit=200)
+    for start in (*range(0, 60, 3), 0):
+        texts = [[b"often", b""], [], [b"word%d" % (start + i) for i in range(5)] + [b"often"]]
+        values, ends = table.by_text(pa.array(texts, pa.list_(pa.binary())))
+        assert [values[a:b].tobytes() for a, b in zip([0, *ends], ends)] == [b"".join(t) for t in texts]
+    assert asked.count(b"often") == 1  # in use all the time
+    assert asked.count(b"word0") == 2

@@ -17,11 +17,13 @@ from playmart.config import fresh_run_dir, read_input
 from playmart.llm.decontamination import benchmark_leaks
 from playmart.llm.embedding_duplicates import near_duplicate_vectors
 from playmart.llm.licenses import find_licenses
+from playmart.llm.mixing import mix_sources
 from playmart.llm.near_duplicates import near_duplicates
 from playmart.llm.page_text import main_text
 from playmart.llm.passages import repeated_passages
 from playmart.llm.pieces import encode_pieces
 from playmart.llm.quality import score_quality, train_quality
+from playmart.llm.search import search, write_index
 from playmart.llm.token_count import count_tokens
 from playmart.llm.token_files import read_documents, write_token_files
 
@@ -91,3 +93,15 @@ def repeated_document_passages(spark: SparkSession, source_dir: str) -> DataFram
 def document_token_counts(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokens of every document, and whether they exceed a context of 2,048."""
     return count_tokens(read_input(spark, source_dir, "documents"), tokenizer_file("word_bpe_49k.json", tokenizer_dir).read_text())
+
+
+def benchmark_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, from a new index of all documents."""
+    folder = fresh_run_dir(spark, "index")
+    write_index(read_input(spark, source_dir, "documents"), folder)
+    return search(spark, folder, read_input(spark, source_dir, "benchmark"))
+
+
+def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often a mix with sources weighed 1, 2 and 3 in turn takes each document."""
+    return mix_sources(read_input(spark, source_dir, "documents"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -52,3 +52,10 @@ def input_path(source_dir: str, table: str) -> str:
 def read_input(spark: SparkSession, source_dir: str, table: str):
     """Read one input table of a source folder."""
     return spark.read.parquet(input_path(source_dir, table))
+
+
+def materialized(df: DataFrame, label: str) -> DataFrame:
+    """The same rows, computed once and read back from a new table in the shared folder."""
+    folder = fresh_run_dir(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

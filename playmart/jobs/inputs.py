@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart import schemas
 from playmart.config import read_input
-from playmart.plans import star
+from playmart.plans import audits, star
 
 
 def event_log(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -47,3 +47,9 @@ def fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def star_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return star.star_rows(staging_events(spark, source_dir), song_catalog(spark, source_dir))
+
+
+def distinct_plays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows without those of repeated deliveries."""
+    kept = audits.dedupe_event_log(event_log(spark, source_dir)).select("songplay_id")
+    return fact(spark, source_dir).join(kept, "songplay_id", "left_semi")

@@ -6,14 +6,15 @@ to?". Row-equality groupings treat nulls as equal, as ``GROUP BY`` does.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart import schemas
 from playmart.functions.text import trim_lower
 from playmart.functions.time import utc_date
 from playmart.operators.quality import duplicate_keys, null_counts, orphan_count
-from playmart.plans.star import _catalog_keys, plays
+from playmart.plans.star import PLAY_PAGE, _catalog_keys, matched_plays, plays
+from playmart.sources.loaders import BLANK
 
 
 # The columns that identify one logged event: all but the load number and file.
@@ -172,3 +173,27 @@ def star_orphan_keys(star: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def load_audit(parsed: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Where every raw log line went, file by file.
+
+    ``parsed`` holds all lines, blank ones included, as ``classify_log_lines``
+    gives them, with ``log_file`` and ``landed_at``. ``redelivered`` counts the
+    loaded lines whose whole row an earlier file has too: rows are reduced to a
+    fingerprint and counted per file first, so a row repeated often is still
+    one row per file.
+    """
+    loaded, reason = F.col("_reason").isNull(), F.col("_reason")
+    counts = parsed.groupBy("log_file").agg(
+        F.count("*").alias("lines"), F.count_if(reason == BLANK).alias("blank"), F.count_if(reason != BLANK).alias("rejected"),
+        F.count_if(loaded).alias("loaded"), F.count_if(loaded & (F.col("page") == PLAY_PAGE)).alias("plays"),
+    )
+    rows = parsed.where(loaded)
+    prints = rows.groupBy(F.sha2(F.to_json(F.struct(*EVENT_IDENTITY)), 256).alias("_print"), "log_file", "landed_at").agg(F.count("*").alias("_n"))
+    first = F.min("landed_at").over(Window.partitionBy("_print"))
+    again = prints.withColumn("_first", first).where(F.col("landed_at") > F.col("_first")).groupBy("log_file").agg(F.sum("_n").alias("redelivered"))
+    unnumbered = rows.withColumn("songplay_id", F.lit(None).cast("bigint"))
+    matched = matched_plays(unnumbered, catalog, extra=("log_file",)).groupBy("log_file").agg(F.count("*").alias("matched_plays"))
+    joined = counts.join(again, "log_file", "left").join(matched, "log_file", "left").fillna(0, ["redelivered", "matched_plays"])
+    return joined.select("log_file", "lines", "blank", "rejected", "loaded", "redelivered", "plays", "matched_plays")

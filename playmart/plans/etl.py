@@ -12,8 +12,11 @@
   final tables equal those of one uninterrupted run (event numbering is
   repeatable, and later tables read the published earlier ones).
 * ``merge_new_log_files`` adds newly landed log files to an existing star:
-  it appends new plays and instants, upserts users, inserts new songs and
-  artists, and never loads a line twice.
+  it appends new plays and instants, upserts users, and never loads a line
+  twice.
+* ``merge_new_songs`` adds newly delivered catalog songs, and matches earlier
+  plays with them.
+* ``erase_users`` removes users and all that is known of them.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playmart import schemas
+from playmart.config import materialized
+from playmart.functions.columns import ascending_key, order_key
 from playmart.operators.keys import assign_identity
 from playmart.operators.quality import enforce
 from playmart.plans import star
@@ -76,9 +81,9 @@ def load_staging(
     spark = store.spark
     run_id = run_id or uuid.uuid4().hex
     fields = read_path_list(jsonpaths)  # fails before any log line is read
-    parsed = parse_log_lines(log_lines, fields)
     summary = []
     if "staging_events" not in skip:
+        parsed = materialized(parse_log_lines(log_lines, fields), "parsed_log")
         loaded = parsed.where(F.col("_reason").isNull()).drop("_reason", "_field")
         numbered = assign_identity(loaded, identity_order(), "songplay_id")
         store.write(LOADED_LINES, numbered.select("log_file", "line_no", "songplay_id"), "songplay_id",
@@ -152,6 +157,40 @@ def run_etl(
     return _summary(store, [s.name for s in schemas.ALL_TABLES])
 
 
+def merge_new_songs(store: TableStore, songs: DataFrame) -> DataFrame:
+    """Merge newly delivered catalog rows into a star, so that earlier plays find them too.
+
+    The store must hold the staging tables the star was built from. Only plays
+    of the new rows' songs are joined: those without a match are added to the
+    fact, and those that now match a lower (song_id, artist_id) move to it.
+    Rows that the catalog holds already change nothing. Returns
+    ``(songplay_id, previous_song_id, song_id, artist_id)`` for each play that
+    was added or moved to another song.
+    """
+    run_id = uuid.uuid4().hex
+    added = materialized(songs.select(*schemas.STAGING_SONGS.columns).exceptAll(store.read("staging_songs")), "new_songs")
+    held = store.read("songplays").select("songplay_id", F.col("song_id").alias("previous_song_id"), F.col("artist_id").alias("_artist"))
+    matched = star.fact_rows(store.read("staging_events"), added).join(held, "songplay_id", "left")
+    new, old = (order_key(ascending_key(s), ascending_key(a)) for s, a in (("song_id", "artist_id"), ("previous_song_id", "_artist")))
+    changed = materialized(matched.where(F.col("previous_song_id").isNull() | (new < old)).drop("_artist"), "changed_plays")
+
+    _write_spec(store, schemas.STAGING_SONGS, added, run_id, check=False, mode="append")
+    moved = changed.where(F.col("previous_song_id").isNotNull())
+    if moved.isEmpty():
+        _write_spec(store, schemas.SONGPLAYS, changed, run_id, mode="append")
+    else:
+        kept = store.read("songplays").join(moved.select("songplay_id"), "songplay_id", "left_anti")
+        _write_spec(store, schemas.SONGPLAYS, kept.unionByName(changed.drop("previous_song_id")), run_id)
+    instants = star.time_rows(changed).join(store.read("time").select("start_time"), "start_time", "left_anti")
+    _write_spec(store, schemas.TIME, instants, run_id, mode="append")
+    catalog = store.read("staging_songs")
+    for spec, build in ((schemas.SONGS, star.songs_rows), (schemas.ARTISTS, star.artists_rows)):
+        touched = added.select(spec.key).distinct()
+        refreshed = build(catalog.join(touched, spec.key, "left_semi"))
+        _write_spec(store, spec, store.read(spec.name).join(touched, spec.key, "left_anti").unionByName(refreshed), run_id)
+    return changed.where(~F.col("song_id").eqNullSafe(F.col("previous_song_id"))).select("songplay_id", "previous_song_id", "song_id", "artist_id")
+
+
 def merge_new_log_files(store: TableStore, new_lines: DataFrame, jsonpaths: DataFrame, song_docs: DataFrame | None = None) -> DataFrame:
     """Merge newly landed log lines (and optionally song files) into an existing star.
 
@@ -168,9 +207,14 @@ def merge_new_log_files(store: TableStore, new_lines: DataFrame, jsonpaths: Data
 def _merge(store: TableStore, new_lines: DataFrame, jsonpaths: DataFrame, song_docs: DataFrame | None) -> DataFrame:
     run_id = uuid.uuid4().hex
     fields = read_path_list(jsonpaths)
+    if song_docs is not None:
+        songs, rejected = load_staging_songs(song_docs)
+        merge_new_songs(store, songs)
+        rejected_before = store.read(SONG_QUARANTINE).select("song_file")
+        store.write(SONG_QUARANTINE, rejected.join(rejected_before, "song_file", "left_anti"), "song_file", None, run_id, mode="append")
     loaded_before = store.read(LOADED_LINES).select("log_file", "line_no").unionByName(store.read(LOG_QUARANTINE).select("log_file", "line_no"))
     fresh = new_lines.join(loaded_before, ["log_file", "line_no"], "left_anti")
-    parsed = parse_log_lines(fresh, fields)
+    parsed = materialized(parse_log_lines(fresh, fields), "parsed_log")
     new_rows = parsed.where(F.col("_reason").isNull()).drop("_reason", "_field")
     start = store.read("staging_events").agg(F.max("songplay_id")).first()[0]
     seed = 0 if start is None else int(start) + 1
@@ -182,20 +226,8 @@ def _merge(store: TableStore, new_lines: DataFrame, jsonpaths: DataFrame, song_d
     _write_spec(store, schemas.STAGING_EVENTS, numbered, run_id, check=False, mode="append")
     new_events = numbered.select(*schemas.STAGING_EVENTS.columns)
 
-    if song_docs is not None:
-        songs, song_q = load_staging_songs(song_docs)
-        old_songs = store.read("staging_songs")
-        added = songs.exceptAll(old_songs)
-        _write_spec(store, schemas.STAGING_SONGS, added, run_id, check=False, mode="append")
-        rejected_before = store.read(SONG_QUARANTINE).select("song_file")
-        store.write(SONG_QUARANTINE, song_q.join(rejected_before, "song_file", "left_anti"), "song_file", None, run_id, mode="append")
     catalog = store.read("staging_songs")
 
-    # New songs and artists: only keys the dimensions do not hold yet.
-    for spec, rows in ((schemas.SONGS, star.songs_rows(catalog)), (schemas.ARTISTS, star.artists_rows(catalog))):
-        existing = store.read(spec.name).select(spec.key)
-        _write_spec(store, spec, rows.join(existing, spec.key, "left_anti"), run_id, mode="append")
-
     # New plays, then the instants they add.
     new_plays = star.fact_rows(new_events, catalog)
     _write_spec(store, schemas.SONGPLAYS, new_plays, run_id, mode="append")
@@ -212,4 +244,27 @@ def _merge(store: TableStore, new_lines: DataFrame, jsonpaths: DataFrame, song_d
     return _summary(store, [s.name for s in schemas.STAR_TABLES])
 
 
-__all__ = ["build_star", "load_staging", "merge_new_log_files", "run_etl"]
+def erase_users(store: TableStore, users: DataFrame) -> DataFrame:
+    """Remove all rows of the given users from the staged log and the star.
+
+    ``users`` holds their ``user_id``. Instants at which nobody else played go
+    too; rows without a user, songs and artists stay. All tables are published
+    in one commit. Earlier versions of the tables stay in their folders, as
+    ``store.commits()`` lists them; delete those to finish the erasure. Returns
+    ``(table_name, rows_before, rows_after)``.
+    """
+    run_id = uuid.uuid4().hex
+    names = ["staging_events", *(s.name for s in schemas.STAR_TABLES)]
+    before = _summary(store, names).withColumnRenamed("row_count", "rows_before")
+    gone = materialized(users.select("user_id").where(F.col("user_id").isNotNull()).distinct(), "erased_users")
+    plays = store.read("songplays")
+    left = plays.join(gone, "user_id", "left_anti")
+    unused = plays.join(gone, "user_id", "left_semi").select("start_time").distinct().join(left, "start_time", "left_anti")
+    with store.published_together():
+        _write_spec(store, schemas.TIME, store.read("time").join(unused, "start_time", "left_anti"), run_id)
+        for spec in (schemas.SONGPLAYS, schemas.USERS, schemas.STAGING_EVENTS):
+            _write_spec(store, spec, store.read(spec.name).join(gone, "user_id", "left_anti"), run_id)
+    return before.join(_summary(store, names).withColumnRenamed("row_count", "rows_after"), "table_name")
+
+
+__all__ = ["build_star", "erase_users", "load_staging", "merge_new_log_files", "merge_new_songs", "run_etl"]

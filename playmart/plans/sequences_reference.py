@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB dialect) for the order-dependent reports; see ``star_reference``."""
 
+from playmart.plans.audits_reference import EVENT_IDENTITY_COLUMNS
 from playmart.plans.star_reference import FACT_CTE
 
 SKIPPED_PLAYS_SQL = FACT_CTE + """
@@ -94,3 +95,43 @@ SELECT d.day, CAST(coalesce(p.peak, 0) AS BIGINT) AS peak,
        make_timestamp(CAST(coalesce(p.peak_at, d.first_ts) AS BIGINT) * 1000) AS peak_at
 FROM days d LEFT JOIN peaks p ON d.day = p.day
 """
+
+NEXT_SONGS_SQL = FACT_CTE + f"""
+, kept AS (SELECT min(songplay_id) AS songplay_id FROM event_log GROUP BY {EVENT_IDENTITY_COLUMNS}),
+steps AS (
+    SELECT session_id, song_id, lead(song_id) OVER w AS following, row_number() OVER w AS place,
+           count(*) OVER (PARTITION BY session_id) AS plays
+    FROM fact SEMI JOIN kept USING (songplay_id)
+    WHERE session_id IS NOT NULL AND start_time IS NOT NULL
+    WINDOW w AS (PARTITION BY session_id ORDER BY start_time, songplay_id)
+),
+followers AS (
+    SELECT song_id, following, count(*) AS transitions,
+           row_number() OVER (PARTITION BY song_id ORDER BY count(*) DESC, following) AS rank
+    FROM steps WHERE place < plays - 1 GROUP BY song_id, following
+)
+SELECT s.session_id, CAST(f.rank AS INT) AS rank, f.following AS song_id, f.transitions, f.following = s.following AS hit
+FROM steps s JOIN followers f ON s.song_id = f.song_id
+WHERE s.place = s.plays - 1 AND f.rank <= 10
+"""
+
+USER_VERSIONS_OF_PLAYS_SQL = FACT_CTE + """
+, marked AS (
+    SELECT user_id, ts, songplay_id, level,
+           row(user_first_name, user_last_name, gender, level) IS DISTINCT FROM
+               lag(row(user_first_name, user_last_name, gender, level)) OVER w OR row_number() OVER w = 1 AS starts
+    FROM event_log WHERE user_id IS NOT NULL AND ts IS NOT NULL
+    WINDOW w AS (PARTITION BY user_id ORDER BY ts, songplay_id)
+),
+versions AS (
+    SELECT user_id, ts, level, CAST(row_number() OVER (PARTITION BY user_id ORDER BY ts, songplay_id) AS INT) AS version
+    FROM marked WHERE starts
+),
+latest AS (SELECT user_id, arg_max(level, version) AS level FROM versions GROUP BY user_id),
+placed AS (
+    SELECT f.songplay_id, f.user_id, max(v.version) AS version
+    FROM fact f JOIN versions v ON v.user_id = f.user_id AND v.ts <= f.ts GROUP BY 1, 2
+)
+SELECT p.songplay_id, p.user_id, p.version, make_timestamp(v.ts * 1000) AS valid_from, v.level AS level_then, l.level AS level_now
+FROM placed p JOIN versions v USING (user_id, version) JOIN latest l USING (user_id)
+"""

@@ -76,6 +76,8 @@ CASES = {
     "playlist_adds_per_song": (reports.playlist_adds_per_song, seq.PLAYLIST_ADDS_PER_SONG_SQL),
     "sessionize_by_inactivity": (reports.sessionize_by_inactivity, seq.SESSIONIZE_BY_INACTIVITY_SQL),
     "user_level_history": (pipeline.user_level_history, seq.USER_LEVEL_HISTORY_SQL),
+    "next_songs": (pipeline.song_recommendations_per_session, seq.NEXT_SONGS_SQL),
+    "star_with_user_history": (pipeline.star_with_user_history, seq.USER_VERSIONS_OF_PLAYS_SQL),
     "peak_concurrent_plays": (reports.peak_concurrent_plays, seq.PEAK_CONCURRENT_PLAYS_SQL),
 }
 
@@ -83,6 +85,7 @@ CASES = {
 # tables with nulls and repeats does break them, which another test covers.
 CHECKED_BUILDERS = {
     "fact_songplays", "fact_songplays_all_matches", "fact_songplays_whole_seconds", "dim_users", "dim_songs", "dim_time",
+    "star_with_user_history",
 }
 
 

@@ -33,7 +33,7 @@ from playmart.config import shared_dir
 from playmart.llm.workers import small_batches
 
 BLOCK = 128
-SHARD = 10_000  # documents
+SHARD = 4_000  # documents
 QUERIES = 1_000  # searched at once
 INDEX_SCHEMA = "shard bigint, term binary, n int, first int, top bigint, postings binary"
 FOUND_SCHEMA = "query {}, doc_id bigint, score bigint"

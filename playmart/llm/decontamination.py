@@ -4,7 +4,7 @@ A seed hashes only the words at the marked places of a fixed mask, so a
 replaced word elsewhere does not disturb it. Seeds of all benchmark items go
 into a bit table of fixed size; training texts are slid over it, and what hits
 is joined with the seeds themselves. Around each hit, text and item are laid
-word against word, and the best-matching stretch decides.
+word against word, and the longest stretch that agrees well enough decides.
 """
 
 from __future__ import annotations
@@ -44,22 +44,20 @@ def spaced_seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(places), np.concatenate(hashes)
 
 
-def best_stretch(text: np.ndarray, item: np.ndarray, offset: int, share: float) -> tuple[int, int, int]:
-    """The longest-scoring stretch of ``item`` laid at ``offset`` in ``text``: start, end (in the text), equal words.
+def longest_stretch(text: np.ndarray, item: np.ndarray, offset: int, share: float) -> tuple[int, int, int]:
+    """The longest stretch of ``item``, laid at ``offset`` in ``text``, of which more than ``share`` equals the text.
 
-    Each equal word earns what makes a stretch with exactly ``share`` equal words score zero.
+    Returns its start and end in the text and its equal words. An equal word
+    earns what makes a stretch with exactly ``share`` equal words sum up to
+    zero; for every end, the earliest start with a lower sum is looked up.
     """
     first, last = max(0, -offset), min(len(item), len(text) - offset)
-    best, run, start = (0.0, 0, 0), 0.0, first
     same = text[first + offset : last + offset] == item[first:last]
-    for i, equal in enumerate(same.tolist(), first):
-        if run <= 0:
-            run, start = 0.0, i
-        run += 1 - share if equal else -share
-        if run > best[0]:
-            best = (run, start, i + 1)
-    _, a, b = best
-    return a + offset, b + offset, int(same[a - first : b - first].sum())
+    sums = np.append(0, np.cumsum(same - share)).round(9)
+    starts = np.searchsorted(-np.minimum.accumulate(sums), -sums, "right")
+    end = int(np.argmax(np.arange(len(sums)) - starts))
+    start = min(int(starts[end]), end)
+    return first + offset + start, first + offset + end, int(same[start:end].sum())
 
 
 def benchmark_leaks(
@@ -72,6 +70,11 @@ def benchmark_leaks(
     which more than ``share`` equal the item's words at the same distance.
     Items of under six words are too short to be evidence and match nothing,
     as do null and empty texts. Clean documents have no row.
+
+    A stretch is found if one seed survives its replaced words. With words
+    replaced at random places, up to a quarter of a stretch, nearly all of 20
+    words or more are found; of 13 words with three replaced, about one in five
+    is not.
     """
     shared_dir(docs.sparkSession)
 
@@ -116,7 +119,7 @@ def benchmark_leaks(
             rows = []
             for r in batch.to_pylist():
                 item = np.frombuffer(r["item_words"], np.uint32)
-                a, b, equal = best_stretch(np.frombuffer(r["words"], np.uint32), item, r["offset"], share)
+                a, b, equal = longest_stretch(np.frombuffer(r["words"], np.uint32), item, r["offset"], share)
                 if b - a >= min(min_words, share * len(item)):
                     rows.append({"id": r["id"], "item": r["item"], "start_word": a, "end_word": b, "n_equal": equal})
             yield pa.RecordBatch.from_pylist(rows, pa.schema([("id", pa.int64()), ("item", pa.int64()), ("start_word", pa.int32()), ("end_word", pa.int32()), ("n_equal", pa.int32())]))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,8 +54,10 @@ def previous_state(spark: SparkSession, path: str, batch_id: int, schema: T.Stru
         states = spark.read.schema(
             T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
         ).parquet(path)
-    except Exception:  # nothing written yet
-        return spark.createDataFrame([], schema)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)  # nothing written yet
     before = states.where(F.col("batch_id") < batch_id)
     last = before.agg(F.max("batch_id").alias("_b"))
     return before.join(last, before["batch_id"] == last["_b"]).select(*schema.fieldNames())

@@ -18,7 +18,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.llm.places import POSITION, stretches, written
+from playmart.config import materialized
+from playmart.llm.places import POSITION, stretches
 
 RUN = 16
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -47,7 +48,7 @@ def _grow(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
         levels.append(_with_siblings(nodes))
         joined = F.when(F.col("_members") > 1, F.sha2(F.concat("node", "after"), 256)).otherwise(F.col("node"))  # a lone node is its tree's top
         parents = levels[-1].where(F.col("_at") % RUN == 0)
-        nodes = written(parents.select("_tree", F.col("_run").alias("_at"), F.ceil(F.col("_members") / RUN).alias("_members"), joined.alias("node")), "nodes")
+        nodes = materialized(parents.select("_tree", F.col("_run").alias("_at"), F.ceil(F.col("_members") / RUN).alias("_members"), joined.alias("node")), "nodes")
     return levels, nodes
 
 

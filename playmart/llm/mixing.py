@@ -20,7 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.llm.places import POSITION, stretches, written
+from playmart.config import materialized
+from playmart.llm.places import POSITION, stretches
 
 WORD = r"[^\x20\x09-\x0D]+"
 BITS = 20
@@ -85,12 +86,12 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), most: int =
     named = F.coalesce(F.concat(F.lit("0"), F.col(source).cast("string")), F.lit("1"))  # null comes last
     sized = docs.select(F.col(id_col).alias("_id"), named.alias("_source"), F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"))
     placed, found = stretches(sized, ["_source", "size"], [F.col("_id")])
-    classes = written(found.groupBy("_source", "size").agg(F.first("_members").alias("n")), "sizes")
+    classes = materialized(found.groupBy("_source", "size").agg(F.first("_members").alias("n")), "sizes")
 
     totals = classes.groupBy("_source").agg(F.sum(F.col("n") * F.col("size")).alias("source_size"), F.min(F.when(F.col("size") > 0, F.col("size"))).alias("shortest"))
     ranked, ranks = stretches(totals.withColumn("_all", F.lit(0)), ["_all"], [F.col("_source")])
     weight = F.element_at(F.array(*map(F.lit, weights)), (F.expr(POSITION) % len(weights) + 1).cast("int"))
-    sources = written(_shares(written(ranked.join(ranks, ["_part", "_all"]).select("_source", "source_size", "shortest", weight.alias("weight")), "sources"), most), "targets")
+    sources = materialized(_shares(materialized(ranked.join(ranks, ["_part", "_all"]).select("_source", "source_size", "shortest", weight.alias("weight")), "sources"), most), "targets")
 
     tilted = classes.join(sources.select("_source", "source_size", "target"), "_source").join(_tilts(classes, sources, most), "_source", "left")
     rate = F.least(F.round(F.exp(F.coalesce("tilt", F.lit(0.0)) * F.col("size")) * ONE), F.lit(float(most * ONE))).cast("bigint")

@@ -7,19 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.config import fresh_run_dir
+from playmart.config import materialized
 
 #: SQL for a row's position in its group, from 0, once rows and stretches are joined.
 POSITION = "_before + _row - _first"
 
 
-def written(rows: DataFrame, label: str) -> DataFrame:
-    """The same rows, read back from a new table in the shared folder."""
-    folder = fresh_run_dir(rows.sparkSession, label)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def stretches(rows: DataFrame, group: Sequence[str], order: Sequence[Column]) -> tuple[DataFrame, DataFrame]:
     """Sort rows by group and order, and sum up where each group's stretches start.
 
@@ -32,8 +25,8 @@ def stretches(rows: DataFrame, group: Sequence[str], order: Sequence[Column]) ->
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [*map(F.col, group), *order]
     # Range bounds are sampled first, so what the rows cost is paid once by writing them.
-    ranged = written(rows, "unsorted").repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
-    placed = written(ranged.withColumns({"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}), "sorted")
+    ranged = materialized(rows, "unsorted").repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+    placed = materialized(ranged.withColumns({"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}), "sorted")
     whole = Window.partitionBy(*group)
     found = placed.groupBy("_part", *group).agg(F.count("*").alias("_n"), F.min("_row").alias("_first"))
     before = F.coalesce(F.sum("_n").over(whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

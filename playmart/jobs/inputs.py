@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart import schemas
-from playmart.config import read_input
+from playmart.config import materialized, read_input
 from playmart.plans import audits, star
 
 
@@ -53,3 +53,9 @@ def distinct_plays(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows without those of repeated deliveries."""
     kept = audits.dedupe_event_log(event_log(spark, source_dir)).select("songplay_id")
     return fact(spark, source_dir).join(kept, "songplay_id", "left_semi")
+
+
+def star_tables_once(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The star's rows for jobs that read the fact several times: plays are joined to the catalog once."""
+    events, catalog = staging_events(spark, source_dir), song_catalog(spark, source_dir)
+    return star.star_rows(events, catalog, materialized(star.fact_rows(events, catalog), "fact"))

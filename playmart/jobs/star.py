@@ -95,16 +95,16 @@ def group_favourites(spark: SparkSession, source_dir: str, gender: str = "F", we
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audits.check_not_null(inputs.star_tables(spark, source_dir))
+    return audits.check_not_null(inputs.star_tables_once(spark, source_dir))
 
 
 def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.check_primary_keys(
         inputs.staging_events(spark, source_dir),
         inputs.song_catalog(spark, source_dir),
-        inputs.star_tables(spark, source_dir),
+        inputs.star_tables_once(spark, source_dir),
     )
 
 
 def star_orphan_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audits.star_orphan_keys(inputs.star_tables(spark, source_dir))
+    return audits.star_orphan_keys(inputs.star_tables_once(spark, source_dir))

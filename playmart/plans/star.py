@@ -195,9 +195,9 @@ def dim_time(songplays: DataFrame, store: TableStore | None = None) -> DataFrame
     return written(time_rows(songplays), schemas.TIME, store)
 
 
-def star_rows(events: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
-    """All five star tables as unchecked lazy plans, keyed by table name."""
-    fact = fact_rows(events, catalog)
+def star_rows(events: DataFrame, catalog: DataFrame, fact: DataFrame | None = None) -> dict[str, DataFrame]:
+    """All five star tables as unchecked lazy plans, keyed by table name; ``fact`` are fact rows that exist already."""
+    fact = fact_rows(events, catalog) if fact is None else fact
     return {
         "songplays": fact,
         "users": users_rows(events),

@@ -7,14 +7,16 @@ summary rows.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart import schemas
 from playmart.config import fresh_run_dir, materialized
 from playmart.jobs import inputs
-from playmart.plans import audits, etl, playlists, sequences, user_versions
-from playmart.sources import loaders
+from playmart.plans import audits, duplicate_songs, etl, playlists, publishing, sequences, user_versions
+from playmart.sources import loaders, log_keys
 from playmart.sources.table_store import TableStore
 
 
@@ -145,3 +147,24 @@ def star_with_user_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the star with all versions of each user, and return each play's version."""
     events, catalog = inputs.staging_events(spark, source_dir), inputs.song_catalog(spark, source_dir)
     return user_versions.build_star_with_versions(new_store(spark, "star_with_user_history"), events, catalog)
+
+
+def discover_log_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The keys and value types of the raw log, beside the path list that reads them."""
+    return log_keys.discover_log_keys(inputs.log_lines(spark, source_dir), inputs.log_jsonpaths(spark, source_dir))
+
+
+def merge_duplicate_songs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the star, then keep one song id of each recording."""
+    store = new_store(spark, "merge_duplicate_songs")
+    catalog = inputs.song_catalog(spark, source_dir)
+    etl.build_star(store, inputs.staging_events(spark, source_dir), catalog)
+    return duplicate_songs.merge_duplicate_songs(store, catalog)
+
+
+def publish_anonymous_plays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the plays without personal data as a table; pseudonyms hold for this publication only."""
+    plays = publishing.anonymous_plays(inputs.staging_events(spark, source_dir), inputs.song_catalog(spark, source_dir), secrets.token_bytes(32))
+    store = new_store(spark, "publish_anonymous_plays")
+    store.write("published_plays", plays, "listener")
+    return store.read("published_plays").select(*plays.columns)

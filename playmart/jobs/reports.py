@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.jobs import inputs
-from playmart.plans import activity, audits, estimates, graphs, listening, matching, models, sequences, star
+from playmart.plans import activity, audits, estimates, graphs, listening, matching, models, sequences, star, subscriptions
 
 
 def _ev(spark, d):
@@ -126,6 +126,10 @@ def upgrade_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     return activity.upgrade_funnel(_ev(spark, source_dir))
 
 
+def subscriber_movements_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return subscriptions.subscriber_movements(_ev(spark, source_dir))
+
+
 def new_vs_returning_users_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return activity.new_vs_returning_users_daily(_ev(spark, source_dir))
 

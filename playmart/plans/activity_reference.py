@@ -167,3 +167,25 @@ ranked AS (
 )
 SELECT user_id, CAST(n AS INT) AS longest_days, d0 AS longest_from, d1 AS longest_to, streaks FROM ranked WHERE rn = 1
 """
+
+SUBSCRIBER_MOVEMENTS_MONTHLY_SQL = """
+WITH e AS (
+    SELECT user_id, make_timestamp(ts * 1000) AS t, songplay_id, coalesce(page = 'Cancellation Confirmation', false) AS cancels, level
+    FROM event_log WHERE user_id IS NOT NULL AND ts IS NOT NULL AND level IS NOT NULL
+),
+months AS (
+    SELECT unnest(generate_series(date_trunc('month', min(t)), date_trunc('month', max(t)), INTERVAL 1 MONTH)) AS month FROM e
+),
+states AS (
+    SELECT month, user_id,
+           arg_max(level = 'paid' AND NOT cancels, (t, songplay_id)) FILTER (WHERE t < month) AS before,
+           arg_max(level = 'paid' AND NOT cancels, (t, songplay_id)) AS after,
+           arg_max(cancels, (t, songplay_id)) AS cancels
+    FROM months JOIN e ON t < month + INTERVAL 1 MONTH GROUP BY month, user_id
+)
+SELECT CAST(month AS DATE) AS month, count(*) FILTER (WHERE before) AS opening,
+       count(*) FILTER (WHERE after AND before IS NULL) AS joined, count(*) FILTER (WHERE after AND NOT before) AS upgraded,
+       count(*) FILTER (WHERE before AND NOT after AND cancels) AS cancelled,
+       count(*) FILTER (WHERE before AND NOT after AND NOT cancels) AS downgraded, count(*) FILTER (WHERE after) AS closing
+FROM states GROUP BY month
+"""

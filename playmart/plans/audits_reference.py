@@ -88,3 +88,23 @@ LEFT JOIN artists_dim a ON s.artist_id = a.artist_id
 LEFT JOIN near n ON n.t = lower(trim(s.title)) AND n.a = lower(trim(a.name))
 WHERE NOT EXISTS (SELECT 1 FROM fact f WHERE f.song_id = s.song_id)
 """
+
+DISCOVER_LOG_KEYS_SQL = r"""
+WITH records AS (
+    SELECT log_file, landed_at, line FROM log_lines
+    WHERE CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END
+),
+found AS (
+    SELECT e.key,
+           CASE WHEN e.type = 'VARCHAR' THEN 'string' WHEN e.type IN ('BOOLEAN', 'OBJECT', 'ARRAY', 'NULL') THEN lower(e.type)
+                ELSE 'number' END AS value_type,
+           count(*) AS lines, count(DISTINCT log_file) AS files, min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
+    FROM records r, json_each(r.line) e GROUP BY 1, 2
+),
+listed AS (
+    SELECT regexp_replace(path, '^\$(\[''|\.)|''\]$', '', 'g') AS key, min(position) AS position FROM log_jsonpaths GROUP BY 1
+)
+SELECT coalesce(f.key, l.key) AS key, value_type, position, coalesce(lines, 0) AS lines, coalesce(files, 0) AS files,
+       first_landed_at, last_landed_at
+FROM found f FULL JOIN listed l ON f.key = l.key
+"""

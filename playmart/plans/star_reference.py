@@ -171,3 +171,42 @@ FROM fact p JOIN songs_dim s USING (song_id) JOIN artists_dim a ON a.artist_id =
 WHERE u.gender = 'F' AND dayofweek(p.start_time) = 6 AND p.start_time >= TIMESTAMP '2020-12-01 00:00:00'
 GROUP BY s.song_id, s.title, a.name
 """
+
+_FOLDED = r"regexp_replace(trim(lower(nfc_normalize({}))), '\s+', ' ', 'g')"
+
+MERGED_SONGS_SQL = FACT_CTE.replace("WITH", "WITH RECURSIVE", 1) + f"""
+, named AS (
+    SELECT DISTINCT song_id, {_FOLDED.format("title")} AS title, {_FOLDED.format("artist_name")} AS artist, duration
+    FROM song_catalog WHERE song_id IS NOT NULL
+),
+pairs AS (
+    SELECT DISTINCT a.song_id AS a, b.song_id AS b
+    FROM named a JOIN named b ON a.title = b.title AND a.artist = b.artist AND abs(a.duration - b.duration) <= 0.5
+),
+reached AS (SELECT a, b FROM pairs UNION SELECT r.a, p.b FROM reached r JOIN pairs p ON r.b = p.a),
+kept AS (SELECT a AS song_id, min(b) AS kept_song_id FROM reached GROUP BY a),
+plays_of AS (SELECT coalesce(k.kept_song_id, f.song_id) AS song_id, count(*) AS plays FROM fact f LEFT JOIN kept k ON f.song_id = k.song_id GROUP BY 1)
+SELECT k.song_id, k.kept_song_id, coalesce(p.plays, 0) AS plays
+FROM kept k LEFT JOIN plays_of p ON p.song_id = k.kept_song_id WHERE k.song_id <> k.kept_song_id
+"""
+
+# All columns of the published plays but the pseudonym, with the user behind it.
+PUBLISHED_PLAYS_SQL = FACT_CTE + """
+, latest AS (
+    SELECT f.user_id, e.gender, e.location FROM fact f JOIN event_log e ON e.songplay_id = f.songplay_id
+    QUALIFY row_number() OVER (PARTITION BY f.user_id ORDER BY f.start_time DESC, f.songplay_id DESC) = 1
+),
+whole AS (SELECT *, count(*) OVER (PARTITION BY gender, location) >= 5 AS fits FROM latest),
+regional AS (
+    SELECT user_id, gender, region, count(*) OVER (PARTITION BY gender, region) >= 5 AS fits
+    FROM (SELECT *, CASE WHEN contains(location, ',') THEN trim(string_split(location, ',')[-1]) END AS region FROM whole WHERE NOT fits)
+),
+placeless AS (SELECT user_id, gender, count(*) OVER (PARTITION BY gender) >= 5 AS fits FROM regional WHERE NOT fits),
+shown AS (
+    SELECT user_id, gender, location FROM whole WHERE fits
+    UNION ALL SELECT user_id, gender, region FROM regional WHERE fits
+    UNION ALL SELECT user_id, gender, NULL FROM placeless WHERE fits
+)
+SELECT f.user_id, CAST(f.start_time AS DATE) AS day, f.song_id, f.artist_id, f.level, s.gender, s.location
+FROM fact f JOIN shown s ON s.user_id = f.user_id
+"""

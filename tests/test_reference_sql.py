@@ -78,6 +78,9 @@ CASES = {
     "user_level_history": (pipeline.user_level_history, seq.USER_LEVEL_HISTORY_SQL),
     "next_songs": (pipeline.song_recommendations_per_session, seq.NEXT_SONGS_SQL),
     "star_with_user_history": (pipeline.star_with_user_history, seq.USER_VERSIONS_OF_PLAYS_SQL),
+    "subscriber_movements_monthly": (reports.subscriber_movements_monthly, act.SUBSCRIBER_MOVEMENTS_MONTHLY_SQL),
+    "discover_log_keys": (pipeline.discover_log_keys, aud.DISCOVER_LOG_KEYS_SQL),
+    "merge_duplicate_songs": (pipeline.merge_duplicate_songs, st.MERGED_SONGS_SQL),
     "peak_concurrent_plays": (reports.peak_concurrent_plays, seq.PEAK_CONCURRENT_PLAYS_SQL),
 }
 
@@ -85,7 +88,7 @@ CASES = {
 # tables with nulls and repeats does break them, which another test covers.
 CHECKED_BUILDERS = {
     "fact_songplays", "fact_songplays_all_matches", "fact_songplays_whole_seconds", "dim_users", "dim_songs", "dim_time",
-    "star_with_user_history",
+    "star_with_user_history", "merge_duplicate_songs",
 }
 
 

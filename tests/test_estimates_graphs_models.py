@@ -158,3 +158,16 @@ def test_taste_segments_cover_every_listener(spark, sf001):
     listeners = inputs.fact(spark, sf001).select("user_id").distinct().count()
     assert len(rows) == listeners
     assert len({r.segment for r in rows}) > 1
+
+
+def test_recommendations_for_a_very_long_history(spark):
+    """The squared places of 50,000 plays are larger than an int."""
+    plays = spark.range(50_001).selectExpr(
+        "id as songplay_id", "timestamp_ntz '2018-11-01' + make_dt_interval(0, 0, 0, id) as start_time", "7L as user_id",
+        "id div 10 as session_id", "concat('S', id % 3) as song_id",
+    )
+    others = spark.range(8).selectExpr(
+        "60000 + id", "timestamp_ntz '2018-11-01' + make_dt_interval(0, 0, 0, id)", "8L", "9000L", "concat('S', id)"
+    )
+    got = models.song_recommendations(plays.union(others), k=3).collect()
+    assert sorted((r.user_id, r.rank, r.song_id) for r in got) == [(7, 1, "S3"), (7, 2, "S4"), (7, 3, "S5")]

@@ -50,17 +50,21 @@ def previous_state(spark: SparkSession, path: str, batch_id: int, schema: T.Stru
     like any other batch output, so a replayed batch reads the same state it
     read the first time.
     """
+    before = earlier_batches(spark, path, batch_id, schema)
+    last = before.agg(F.max("batch_id").alias("_b"))
+    return before.join(last, before["batch_id"] == last["_b"]).select(*schema.fieldNames())
+
+
+def earlier_batches(spark: SparkSession, path: str, batch_id: int, schema: T.StructType) -> DataFrame:
+    """All rows written by the batches before ``batch_id``, with their ``batch_id`` (empty if none)."""
+    with_batch = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
     try:
-        states = spark.read.schema(
-            T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-        ).parquet(path)
+        rows = spark.read.schema(with_batch).parquet(path)
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)  # nothing written yet
-    before = states.where(F.col("batch_id") < batch_id)
-    last = before.agg(F.max("batch_id").alias("_b"))
-    return before.join(last, before["batch_id"] == last["_b"]).select(*schema.fieldNames())
+        return spark.createDataFrame([], with_batch)  # nothing written yet
+    return rows.where(F.col("batch_id") < batch_id)
 
 
 def run_to_completion(query_builder, checkpoint: str):

@@ -13,13 +13,13 @@ the job again with the same checkpoint resumes where it stopped; a
   log has moved a day past it, with too-late plays set aside.
 * ``stream_user_upsert``: the users dimension kept current by latest event.
 * ``stream_songplays_dedup``: catalog-matched plays appended to the fact,
-  repeated deliveries dropped (seen events kept in the state store).
+  repeated deliveries dropped (keys of seen plays kept per batch).
 * ``stream_sessions``: inactivity sessions per user, merged as rows arrive.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,9 +27,11 @@ from playmart import schemas
 from playmart.functions.time import MS_PER_DAY, utc_date, utc_hour_start
 from playmart.operators.keys import assign_identity
 from playmart.plans.audits import EVENT_IDENTITY
-from playmart.plans.star import PLAY_PAGE, fact_rows
+from playmart.plans.star import PLAY_PAGE, fact_rows, plays
 from playmart.sources.loaders import identity_order, log_quarantine, parse_log_lines
 from playmart.streaming.changelog import (
+    batch_path,
+    earlier_batches,
     latest_per_key,
     prefix_max,
     previous_state,
@@ -122,36 +124,36 @@ def user_upsert_result(spark: SparkSession, out: str) -> DataFrame:
 
 # Deduplicated fact --------------------------------------------------------
 
-HIGH_WATER = T.StructType([T.StructField("high_water", T.LongType())])
+SEEN = T.StructType([T.StructField(c, T.LongType()) for c in ("event_a", "event_b", "songplay_id")])
+
+
+def _event_keys() -> list[Column]:
+    """128 bits that tell events apart; hashes skip nulls, so the null flags go in as well."""
+    parts = [*EVENT_IDENTITY, *[F.col(c).isNull() for c in EVENT_IDENTITY]]
+    return [F.xxhash64(*parts).alias("event_a"), F.xxhash64(F.lit(1), *parts).alias("event_b")]
 
 
 def stream_songplays_dedup(spark: SparkSession, landing: str, catalog: DataFrame, out: str, checkpoint: str, max_files: int = 1):
     """Append matched plays of first deliveries only.
 
-    The state store keeps, per distinct event, its first (smallest)
-    songplay_id. The log arrives in songplay_id order, so an event is new in
-    a batch exactly when its first id is above every first id emitted
-    before (the high-water mark, stored per batch).
+    Each batch writes the keys of its plays to ``seen``, 24 bytes a play. Of
+    equal plays in a batch the smallest songplay_id counts as the first, and
+    plays that an earlier batch has seen are dropped however late they come
+    again. Other events never reach the fact, so none of them is remembered.
     """
     stream = _source(spark, landing, EVENT_LOG_SCHEMA, max_files)
-    payload = ["songplay_id", "log_file"]
-    firsts = stream.groupBy(*EVENT_IDENTITY).agg(
-        F.min_by(F.struct(*payload), F.col("songplay_id")).alias("_first")
-    )
-    flat = firsts.select(*[F.col(f"_first.{c}").alias(c) for c in payload], *EVENT_IDENTITY)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        prev = previous_state(spark, f"{out}/high_water", batch_id, HIGH_WATER).first()
-        mark = prev["high_water"] if prev is not None and prev["high_water"] is not None else -1
-        new = batch.where(F.col("songplay_id") > F.lit(mark))
-        new = new.cache()
-        top = new.agg(F.max("songplay_id")).first()[0]
-        write_batch(fact_rows(new.select(*schemas.STAGING_EVENTS.columns), catalog), f"{out}/songplays", batch_id)
-        write_batch(spark.createDataFrame([(max(mark, top) if top is not None else mark,)], HIGH_WATER), f"{out}/high_water", batch_id)
-        new.unpersist()
-
-    sink = flat.writeStream.outputMode("update").foreachBatch(append)
-    return run_to_completion(sink, checkpoint)
+        keys = ["event_a", "event_b"]
+        played = plays(batch)
+        firsts = played.select(*_event_keys(), "songplay_id").groupBy(*keys).agg(F.min("songplay_id").alias("songplay_id"))
+        write_batch(firsts, f"{out}/seen", batch_id)
+        own = spark.read.schema(SEEN).parquet(batch_path(f"{out}/seen", batch_id))
+        new = own.join(earlier_batches(spark, f"{out}/seen", batch_id, SEEN), keys, "left_anti")
+        kept = played.join(new.select("songplay_id"), "songplay_id", "left_semi")
+        write_batch(fact_rows(kept.select(*schemas.STAGING_EVENTS.columns), catalog), f"{out}/songplays", batch_id)
+
+    return run_to_completion(stream.writeStream.foreachBatch(append), checkpoint)
 
 
 def songplays_dedup_result(spark: SparkSession, out: str) -> DataFrame:

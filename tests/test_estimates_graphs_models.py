@@ -7,6 +7,7 @@ import collections
 import numpy as np
 
 from playmart.jobs import inputs, reports
+from playmart.operators.graph import pagerank
 from playmart.plans import activity_reference as act
 from playmart.plans import listening_reference as lis
 from playmart.plans import models
@@ -81,6 +82,13 @@ def test_pagerank_solves_the_stated_equations(spark, sf001):
     assert max(abs(got[s] - exact[index[s]]) for s in ids) < 1e-9
 
 
+def test_pagerank_broadcasts_no_ranks(spark):
+    edges = spark.range(10).selectExpr("id AS src", "(id + 1) % 10 AS dst", "1.0D AS weight")
+    ranks = pagerank(spark.range(10), edges, tolerance=10.0)  # one iteration, so that the plan still shows it
+    plan = ranks._jdf.queryExecution().toString()
+    assert "ShuffledHashJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_components_match_union_find(spark, sf001):
     comps = {r.artist_id: (r.component, r.size) for r in reports.artist_co_listen_components(spark, sf001).collect()}
     pairs = [(r.artist_a, r.artist_b) for r in reports.artist_co_listening(spark, sf001).collect()]

@@ -6,7 +6,9 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from playmart import config
 from playmart.functions.numeric import decimal_text, quantize, truncate_whole
+from playmart.jobs import inputs
 from playmart.operators.keys import distinct_keys, join_distinct_keys
 from support import normalized
 
@@ -37,3 +39,17 @@ def test_quantize_rounds_half_up_or_truncates(spark):
 def test_decimal_text_keeps_five_places(spark):
     df = spark.createDataFrame([(Decimal("59.91"),), (Decimal("-0.5"),), (Decimal("0"),), (None,)], "x decimal(18,5)")
     assert [r.t for r in df.select(decimal_text("x").alias("t")).collect()] == ["59.91000", "-0.50000", "0.00000", None]
+
+
+def test_larger_logs_get_more_shuffle_partitions(spark, tmp_path, monkeypatch):
+    before = {c: spark.conf.get(c, None) for c in (config.PARTITIONS_CONF, *config.SIZE_CONFS)}
+    spark.range(50_000).select(F.rand(1)).write.parquet(f"{tmp_path}/event_log.parquet")  # about 400 kB
+    try:
+        inputs.event_log(spark, str(tmp_path))
+        assert spark.conf.get(config.PARTITIONS_CONF) == before[config.PARTITIONS_CONF]
+        monkeypatch.setattr(config, "INPUT_PER_PARTITION", 10_000)
+        inputs.event_log(spark, str(tmp_path))
+        assert 40 <= int(spark.conf.get(config.PARTITIONS_CONF)) <= 60
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)

@@ -47,6 +47,12 @@ def dedupe_event_log(events: DataFrame) -> DataFrame:
     ).select(*events.columns)
 
 
+def first_deliveries(events: DataFrame) -> DataFrame:
+    """The ``songplay_id`` of each row that ``dedupe_event_log`` keeps; events are told apart by a fingerprint, so whole rows stay in place."""
+    whole = F.unhex(F.sha2(F.to_json(F.struct(*EVENT_IDENTITY)), 256))
+    return events.groupBy(whole.alias("_print")).agg(F.min("songplay_id").alias("songplay_id")).select("songplay_id")
+
+
 def late_rows_report(events: DataFrame) -> DataFrame:
     rows = events.where(F.col("ts").isNotNull()).select(
         utc_date("ts").alias("event_day"),

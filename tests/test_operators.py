@@ -10,6 +10,7 @@ from playmart import config
 from playmart.functions.numeric import decimal_text, quantize, truncate_whole
 from playmart.jobs import inputs
 from playmart.operators.keys import distinct_keys, join_distinct_keys
+from playmart.plans.audits import EVENT_IDENTITY, dedupe_event_log, first_deliveries
 from support import normalized
 
 
@@ -53,3 +54,14 @@ def test_larger_logs_get_more_shuffle_partitions(spark, tmp_path, monkeypatch):
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_first_deliveries_are_the_rows_that_deduplication_keeps(spark):
+    rows = spark.range(60).select(
+        F.col("id").alias("songplay_id"), F.lit("file").alias("log_file"),
+        *[F.when(F.col("id") % 7 != i % 7, (F.col("id") % 20).cast("string")).alias(c) for i, c in enumerate(EVENT_IDENTITY)],
+    )
+    rows = rows.unionByName(rows.withColumn("songplay_id", F.col("songplay_id") + 100)).unionByName(rows)
+    kept = sorted(r[0] for r in dedupe_event_log(rows).select("songplay_id").collect())
+    assert sorted(r[0] for r in first_deliveries(rows).collect()) == kept
+    assert len(kept) == 60

@@ -132,6 +132,19 @@ def test_exact_repeats_are_found_behind_a_reworded_first_text(spark):
     assert found == {(i, i - 1, 20, 70) for i in range(2, len(texts), 3)}
 
 
+def test_reworded_repeats_are_found_behind_another_first_text(spark):
+    rng = random.Random(22)
+    stock = words(rng, 14)
+    texts = []
+    for _ in range(60):
+        passage = words(rng, 50)
+        reworded = [w if i not in (16, 33) else "other" for i, w in enumerate(passage)]
+        texts += [stock + words(rng, 16) + passage[:32] + words(rng, 40), stock + words(rng, 26) + passage + words(rng, 30), stock + words(rng, 6) + reworded + words(rng, 50)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    found = {(r["doc_id"], r["source_id"], r["start_word"], r["end_word"]) for r in repeated_passages(docs).collect()}
+    assert found == {(i, i - 1, 20, 70) for i in range(2, len(texts), 3)}
+
+
 def test_a_passage_beside_an_endless_phrase_is_found(spark):
     rng = random.Random(12)
     passage = words(rng, 60)

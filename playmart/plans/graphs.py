@@ -5,56 +5,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.graph import connected_components, pagerank
+from playmart.config import materialized
+from playmart.operators.graph import connected_components, pagerank, shared_members
 from playmart.plans.sequences import song_transitions
 
 MIN_SHARED_LISTENERS = 5
 
-
-LISTENER_CHUNK = 256
+# Listeners of one artist that travel in one row.
+LISTENER_CHUNK = 100_000
 
 
 def artist_co_listening(fact: DataFrame, min_shared: int = MIN_SHARED_LISTENERS) -> DataFrame:
     """Artist pairs sharing at least ``min_shared`` listeners, with overlap and Jaccard similarity.
 
-    A sparse co-occurrence count. Listeners are reduced to distinct (artist,
-    user) pairs; artists with fewer than ``min_shared`` listeners, which can
-    reach no qualifying pair, are dropped first, and so are users left with a
-    single artist. Pairs are then counted per listener, with heavy listeners
-    salted: a listener's artists are cut into chunks of about
-    ``LISTENER_CHUNK``, and every pair of chunks of the same listener gets
-    its own join key, so one key forms at most about ``LISTENER_CHUNK``
-    squared pairs and a heavy listener spreads over many tasks.
+    Plays are reduced to distinct (artist, user) pairs, which are written once.
+    The pairs of artists are counted between blocks of artists
+    (``shared_members``), so those with too few common listeners never leave a task.
     """
-    listens = fact.select("artist_id", "user_id").where(F.col("user_id").isNotNull()).distinct()
-    sizes = listens.groupBy("artist_id").agg(F.count(F.lit(1)).alias("listeners"))
-    eligible = listens.join(sizes.where(F.col("listeners") >= min_shared).select("artist_id"), "artist_id")
-    spread = eligible.groupBy("user_id").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") >= 2)
-    chunks = F.greatest(F.lit(1), F.ceil(F.col("_k") / LISTENER_CHUNK)).cast("int")
-    kept = eligible.join(spread.select("user_id", chunks.alias("_chunks")), "user_id").withColumn(
-        "_chunk", F.pmod(F.xxhash64("artist_id"), F.col("_chunks")).cast("int")
-    )
-    every_chunk = F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1))
-    a = kept.select("user_id", F.col("_chunk").alias("_ca"), every_chunk.alias("_cb"), F.col("artist_id").alias("artist_a"))
-    b = kept.select("user_id", every_chunk.alias("_ca"), F.col("_chunk").alias("_cb"), F.col("artist_id").alias("artist_b"))
-    shared = (
-        a.join(b, ["user_id", "_ca", "_cb"])
-        .where(F.col("artist_a") < F.col("artist_b"))
-        .groupBy("artist_a", "artist_b")
-        .agg(F.count(F.lit(1)).alias("shared"))
-        .where(F.col("shared") >= min_shared)
+    return _co_listening(_listens(fact), min_shared)
+
+
+def _listens(fact: DataFrame) -> DataFrame:
+    return materialized(fact.select("artist_id", "user_id").distinct(), "listens")
+
+
+def _co_listening(listens: DataFrame, min_shared: int) -> DataFrame:
+    listeners = listens.where(F.col("user_id").isNotNull()).select(F.col("artist_id").alias("id"), F.col("user_id").alias("member"))
+    either = F.col("size_a") + F.col("size_b") - F.col("shared")
+    return shared_members(listeners, min_shared, LISTENER_CHUNK).select(
+        F.least("a", "b").alias("artist_a"), F.greatest("a", "b").alias("artist_b"), "shared", (F.col("shared") / either).alias("jaccard")
     )
-    sa = sizes.select(F.col("artist_id").alias("artist_a"), F.col("listeners").alias("_la"))
-    sb = sizes.select(F.col("artist_id").alias("artist_b"), F.col("listeners").alias("_lb"))
-    joined = shared.join(sa, "artist_a").join(sb, "artist_b")
-    jaccard = F.col("shared") / (F.col("_la") + F.col("_lb") - F.col("shared"))
-    return joined.select("artist_a", "artist_b", "shared", jaccard.alias("jaccard"))
 
 
 def artist_co_listen_components(fact: DataFrame, min_shared: int = MIN_SHARED_LISTENERS) -> DataFrame:
     """Connected components of the co-listening graph; every played artist appears once."""
-    vertices = fact.select(F.col("artist_id").alias("id")).where(F.col("id").isNotNull()).distinct()
-    edges = artist_co_listening(fact, min_shared).select(F.col("artist_a").alias("src"), F.col("artist_b").alias("dst"))
+    listens = _listens(fact)
+    vertices = listens.select(F.col("artist_id").alias("id")).where(F.col("id").isNotNull()).distinct()
+    edges = _co_listening(listens, min_shared).select(F.col("artist_a").alias("src"), F.col("artist_b").alias("dst"))
     labels = connected_components(vertices, edges)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select(F.col("id").alias("artist_id"), "component", "size")

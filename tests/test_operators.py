@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+import random
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -9,7 +11,10 @@ from pyspark.sql import functions as F
 from playmart import config
 from playmart.functions.numeric import decimal_text, quantize, truncate_whole
 from playmart.jobs import inputs
+from playmart.operators import graph_tasks
+from playmart.operators.graph import shared_members
 from playmart.operators.keys import distinct_keys, join_distinct_keys
+from playmart.plans import graphs
 from playmart.plans.audits import EVENT_IDENTITY, dedupe_event_log, first_deliveries
 from support import normalized
 
@@ -65,3 +70,20 @@ def test_first_deliveries_are_the_rows_that_deduplication_keeps(spark):
     kept = sorted(r[0] for r in dedupe_event_log(rows).select("songplay_id").collect())
     assert sorted(r[0] for r in first_deliveries(rows).collect()) == kept
     assert len(kept) == 60
+
+
+def test_shared_members_are_counted_without_moving_the_pairs(spark, monkeypatch):
+    monkeypatch.setattr(graph_tasks, "PAIRS_AT_ONCE", 40)
+    rng = random.Random(2)
+    sets = {f"s{i:02d}": set(rng.sample(range(-20, 20), rng.randint(1, 30))) for i in range(60)}
+    rows = spark.createDataFrame([(k, m) for k, members in sets.items() for m in members], "id string, member long")
+    found = shared_members(rows, 4, per_row=7)
+    got = sorted((*sorted([(r.a, r.size_a), (r.b, r.size_b)]), r.shared) for r in found.collect())
+    pairs = itertools.combinations(sorted(sets), 2)
+    assert got == [((a, len(sets[a])), (b, len(sets[b])), len(sets[a] & sets[b])) for a, b in pairs if len(sets[a] & sets[b]) >= 4]
+
+
+def test_co_listening_moves_no_pairs_of_artists(spark):
+    fact = spark.createDataFrame([(f"AR{a}", u) for a in range(4) for u in range(6)], "artist_id string, user_id long")
+    plan = graphs.artist_co_listening(fact)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(artist_a" not in plan and "hashpartitioning(artist_b" not in plan

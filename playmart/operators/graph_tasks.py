@@ -57,3 +57,22 @@ def count_shared(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.R
         a, b = np.divmod(pairs[shared >= least], len(names))
         columns = [names.take(pa.array(a)), names.take(pa.array(b)), shared[shared >= least], sizes[a], sizes[b]]
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "shared", "size_a", "size_b"])
+
+
+def without_circles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Leave out edges whose two ends the edges before them connect already."""
+    parent: dict = {}
+
+    def root(v):
+        while (up := parent.get(v, v)) != v:
+            parent[v] = v = parent.get(up, up)
+        return v
+
+    for batch in batches:
+        kept = []
+        for i, ends in enumerate(zip(*(c.to_pylist() for c in batch.columns))):
+            a, b = map(root, ends)
+            if a != b:
+                parent[a] = b
+                kept.append(i)
+        yield batch.take(pa.array(kept, pa.int64()))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.config import materialized
-from playmart.operators.graph import connected_components, pagerank, shared_members
+from playmart.operators.graph import connected_components, pagerank, shared_members, spanning_edges
 from playmart.plans.sequences import song_transitions
 
 MIN_SHARED_LISTENERS = 5
@@ -42,7 +42,7 @@ def artist_co_listen_components(fact: DataFrame, min_shared: int = MIN_SHARED_LI
     listens = _listens(fact)
     vertices = listens.select(F.col("artist_id").alias("id")).where(F.col("id").isNotNull()).distinct()
     edges = _co_listening(listens, min_shared).select(F.col("artist_a").alias("src"), F.col("artist_b").alias("dst"))
-    labels = connected_components(vertices, edges)
+    labels = connected_components(vertices, spanning_edges(edges))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select(F.col("id").alias("artist_id"), "component", "size")
 

@@ -12,7 +12,7 @@ from playmart import config
 from playmart.functions.numeric import decimal_text, quantize, truncate_whole
 from playmart.jobs import inputs
 from playmart.operators import graph_tasks
-from playmart.operators.graph import shared_members
+from playmart.operators.graph import connected_components, shared_members, spanning_edges
 from playmart.operators.keys import distinct_keys, join_distinct_keys
 from playmart.plans import graphs
 from playmart.plans.audits import EVENT_IDENTITY, dedupe_event_log, first_deliveries
@@ -87,3 +87,11 @@ def test_co_listening_moves_no_pairs_of_artists(spark):
     fact = spark.createDataFrame([(f"AR{a}", u) for a in range(4) for u in range(6)], "artist_id string, user_id long")
     plan = graphs.artist_co_listening(fact)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(artist_a" not in plan and "hashpartitioning(artist_b" not in plan
+
+
+def test_spanning_edges_keep_the_components_with_few_edges(spark):
+    edges = spark.createDataFrame([(a, b) for k in (0, 100) for a in range(k, k + 30) for b in range(k, k + 30)], "src long, dst long")
+    few = spanning_edges(edges.coalesce(1))
+    assert few.count() == 2 * 29
+    labels = {r.id: r.component for r in connected_components(edges.select(F.col("src").alias("id")).distinct(), few).collect()}
+    assert labels == {k + i: k for k in (0, 100) for i in range(30)}

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playmart import schemas
+from playmart.config import materialized
 from playmart.functions.time import MS_PER_DAY, utc_date, utc_hour_start
 from playmart.operators.keys import assign_identity
 from playmart.plans.audits import EVENT_IDENTITY
@@ -67,7 +68,7 @@ def stream_staging_events(spark: SparkSession, landing: str, fields, out: str, c
     """Load landing log-line files into staging events and a quarantine, exactly once."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_log_lines(batch, fields)
+        parsed = materialized(parse_log_lines(batch, fields), "parsed_log")
         loaded = parsed.where(F.col("_reason").isNull()).drop("_reason", "_field")
         numbered = assign_identity(loaded, identity_order(), "songplay_id", seed=batch_id << BATCH_ID_SHIFT)
         write_batch(numbered.select("log_file", "line_no", *schemas.STAGING_EVENTS.columns), f"{out}/staging_events", batch_id)
